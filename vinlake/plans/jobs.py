@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from vinlake import session, settings
 from vinlake.functions.casts import int_text, number_text
 from vinlake.operators import marts, quality, silver, typed
-from vinlake.plans import layers, storage
+from vinlake.plans import layers, merge, storage
 from vinlake.sources import files, lines as src
 
 SILVER_SCHEMA = ", ".join(f"{c} string" for c in settings.SILVER_COLUMNS)
@@ -389,3 +389,12 @@ def body_class_distribution_from_records(spark: SparkSession, folder: str) -> Da
         int_text(F.col("Body_Class_Id"), "body_class_id").alias("body_class_id"),
     )
     return marts.body_class_distribution(vehicles, typed.normalize_lookup(_lookup(spark, folder)))
+
+
+def incremental_silver_merge(spark: SparkSession, folder: str) -> DataFrame:
+    """Daily merge of decode_records into a stored silver table, oldest UTC
+    day of received_at first; the result equals one full silver rebuild."""
+    session.prepare(spark)
+    root = session.new_work_dir(spark, "silver-daily")
+    merge.merge_daily(spark, _records(spark, folder), root, lambda day: silver.fill_defaults(day, keep=("record_id",)))
+    return merge.read_silver(spark, root).select(*settings.SILVER_COLUMNS)

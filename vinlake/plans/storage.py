@@ -61,10 +61,12 @@ def publish(
     fmt: str = "parquet",
     run_id: str | None = None,
     partition_by: dict[str, list[str]] | None = None,
+    notes: dict[str, str] | None = None,
 ) -> str:
     """Write every table into one new run folder, then the manifest; return
     the run id.  Any failure before the manifest leaves the previous run as
-    the published one."""
+    the published one.  ``notes`` are small key/value facts about the run
+    (such as the last input batch it includes) kept in the manifest."""
     run_id = run_id or new_run_id()
     base = f"{root}/{RUNS}/{run_id}"
     for name, df in tables.items():
@@ -72,7 +74,10 @@ def publish(
         if partition_by and name in partition_by:
             w = w.partitionBy(*partition_by[name])
         w.save(f"{base}/{name}")
-    manifest = spark.createDataFrame([(run_id, sorted(tables), fmt)], "run_id string, tables array<string>, format string")
+    manifest = spark.createDataFrame(
+        [(run_id, sorted(tables), fmt, dict(notes or {}))],
+        "run_id string, tables array<string>, format string, notes map<string,string>",
+    )
     manifest.coalesce(1).write.mode("errorifexists").json(f"{base}/{MANIFEST}")
     return run_id
 
@@ -97,3 +102,14 @@ def run_tables(spark: SparkSession, root: str, run_id: str) -> list[str]:
     """Table names listed in a run's manifest."""
     m = spark.read.json(f"{root}/{RUNS}/{run_id}/{MANIFEST}")
     return list(m.select(F.explode("tables")).toPandas().iloc[:, 0])
+
+
+def run_notes(spark: SparkSession, root: str, run_id: str | None = None) -> dict[str, str]:
+    """Notes of the given or latest published run; empty when nothing is
+    published yet.  The manifest is one small row."""
+    run_id = run_id or latest_run(spark, root)
+    if run_id is None:
+        return {}
+    m = spark.read.schema("notes map<string,string>").json(f"{root}/{RUNS}/{run_id}/{MANIFEST}")
+    row = m.first()
+    return dict(row["notes"] or {}) if row is not None else {}
