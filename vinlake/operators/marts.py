@@ -127,13 +127,16 @@ def body_class_distribution(vehicles: DataFrame, lookup: DataFrame, count_fn=Non
     ).agg(count.alias("vehicle_count"))
 
 
-SEGMENT_ORDER = [F.col("lx_bodyclass_lvl1").asc_nulls_last(), F.col("vehicle_count").desc(), F.col("bodysegment").asc_nulls_last()]
+def segment_order() -> list[Column]:
+    """Mart order of distribution rows: level 1 ascending, count descending,
+    body segment breaking ties."""
+    return [F.col("lx_bodyclass_lvl1").asc_nulls_last(), F.col("vehicle_count").desc(), F.col("bodysegment").asc_nulls_last()]
 
 
 def sort_segments(dist: DataFrame, position_col: str = "position") -> DataFrame:
     """Distribution rows with their 1-based place in level-1 ascending, count
     descending order (body segment breaking ties)."""
-    w = Window.orderBy(*SEGMENT_ORDER)
+    w = Window.orderBy(*segment_order())
     return dist.select(F.row_number().over(w).cast("int").alias(position_col), *dist.columns)
 
 
