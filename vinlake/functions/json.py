@@ -31,13 +31,6 @@ STRICT_OPTIONS = {
     "mode": "PERMISSIVE",
 }
 
-# Response fields the silver layer reads.  Spark keeps the last of repeated
-# keys and matches names exactly, so lower-case keys read as absent.
-RESPONSE_SCHEMA = (
-    "struct<SearchCriteria:string,"
-    "Results:array<struct<Variable:string,Value:string,ValueId:string>>>"
-)
-RESULTS_TEXT_SCHEMA = "struct<Results:string>"
 ENTRY_TYPE = "array<struct<variable:string,value:string,value_id:string>>"
 
 # Variant values may repeat an object key; the last one is kept, as for the
@@ -75,20 +68,27 @@ def is_object_text(record: Column | str) -> Column:
     return _col(record).startswith("{")
 
 
-def response_fields(record: Column | str) -> Column:
-    """Struct of SearchCriteria and Results (entries as variable, value,
-    value_id) read from a response object's JSON text."""
-    parsed = F.from_json(_col(record), RESPONSE_SCHEMA, STRICT_OPTIONS)
-    return F.struct(
-        parsed["SearchCriteria"].alias("search_criteria"),
-        parsed["Results"].cast(ENTRY_TYPE).alias("results"),
-    )
+OUTER_SCHEMA = "struct<SearchCriteria:string,Results:string>"
+RESULTS_SCHEMA = "array<struct<Variable:string,Value:string,ValueId:string>>"
+
 
+def read_response(record: Column | str) -> Column:
+    """Struct of search_criteria, results (entries as variable, value,
+    value_id) and malformed, read from a record's JSON text with one parse of
+    the record and one of its Results list.
 
-def has_malformed_results(record: Column | str) -> Column:
-    """True when an object's Results is present and not null but is not a list
-    of objects or nulls."""
+    ``malformed`` is true for a non-object record and for an object whose
+    Results is present and not null but is not a list of objects or nulls.
+    Non-string values are read as their JSON text; repeated keys keep the
+    last value.
+    """
     r = _col(record)
-    raw = F.from_json(r, RESULTS_TEXT_SCHEMA, STRICT_OPTIONS)["Results"]
-    parsed = F.from_json(r, RESPONSE_SCHEMA, STRICT_OPTIONS)["Results"]
-    return raw.isNotNull() & parsed.isNull()
+    outer = F.from_json(r, OUTER_SCHEMA, STRICT_OPTIONS)
+    raw = outer["Results"]
+    parsed = F.from_json(raw, RESULTS_SCHEMA, STRICT_OPTIONS)
+    malformed = ~is_object_text(r) | (raw.isNotNull() & (~raw.startswith("[") | parsed.isNull()))
+    return F.struct(
+        outer["SearchCriteria"].alias("search_criteria"),
+        parsed.cast(ENTRY_TYPE).alias("results"),
+        malformed.alias("malformed"),
+    )

@@ -29,11 +29,11 @@ def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 def _lines(spark, folder):
     session.prepare(spark)
-    return table(spark, folder, "decode_lines")
+    return session.spread(table(spark, folder, "decode_lines"))
 
 
 def _records(spark, folder):
-    return table(spark, folder, "decode_records")
+    return session.spread(table(spark, folder, "decode_records"))
 
 
 def _vehicles(spark, folder):

@@ -13,7 +13,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vinlake import session, settings
-from vinlake.functions.json import response_fields
 from vinlake.operators import marts, quality
 from vinlake.operators.silver import dedup_first_wins, fill_defaults
 from vinlake.operators.typed import enforce_column_limits, normalize_lookup, rename_columns
@@ -27,8 +26,7 @@ def silver_from_bronze(bronze: DataFrame) -> tuple[DataFrame, DataFrame]:
     """(silver rows with their line_id and idx, rejected records) from bronze
     records.  Objects are read for SearchCriteria and Results, pivoted,
     defaulted and deduplicated first-wins in (line_id, idx) order."""
-    objects, rejects = split_rejects(bronze.select("line_id", "idx", "record"))
-    fields = objects.select("line_id", "idx", response_fields(F.col("record")).alias("f")).select("line_id", "idx", "f.*")
+    fields, rejects = split_rejects(bronze.select("line_id", "idx", "record"))
     rows = fill_defaults(fields, keep=BRONZE_ORDER)
     return dedup_first_wins(rows, BRONZE_ORDER), rejects
 

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from vinlake.functions.json import DUPLICATE_KEYS_CONF
 
@@ -29,3 +29,12 @@ def shared_dir(spark: SparkSession) -> str:
 def new_work_dir(spark: SparkSession, purpose: str) -> str:
     """A fresh folder below the shared checkpoint folder for one job's tables."""
     return f"{shared_dir(spark)}/vinlake-{purpose}-{uuid.uuid4().hex[:12]}"
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """``df`` spread round-robin over the cluster's cores when its scan has
+    fewer partitions than cores (one large row group or a few gzip files),
+    so the per-line parsing runs in parallel; unchanged otherwise, which is
+    the normal case on a large input."""
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(cores) if df.rdd.getNumPartitions() < cores else df

@@ -10,12 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vinlake.functions.json import (
-    has_malformed_results,
-    is_object_text,
-    is_strict_json,
-    record_texts,
-)
+from vinlake.functions.json import is_strict_json, read_response, record_texts
 from vinlake.functions.text import strip_unicode
 
 
@@ -96,15 +91,23 @@ def bronze_records(lines: DataFrame, order_col: str = "line_id", line_col: str =
     return flatten_records(parse_json_lines(lines, order_col, line_col), order_col)
 
 
-def split_rejects(bronze: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Split bronze records into (readable objects, rejects).  Rejects are
-    non-objects and objects whose Results is present but is not a list of
-    objects or nulls; objects without Results are readable."""
-    bad = ~is_object_text(F.col("record")) | has_malformed_results(F.col("record"))
-    flagged = bronze.withColumn("_reject", bad)
+def read_records(bronze: DataFrame, keep: tuple[str, ...] = ("line_id", "idx")) -> DataFrame:
+    """Bronze records read once: ``keep`` columns, record, search_criteria,
+    results and malformed (see ``read_response``)."""
+    return bronze.select(*keep, "record", read_response(F.col("record")).alias("_r")).select(
+        *keep, "record", "_r.search_criteria", "_r.results", "_r.malformed"
+    )
+
+
+def split_rejects(bronze: DataFrame, keep: tuple[str, ...] = ("line_id", "idx")) -> tuple[DataFrame, DataFrame]:
+    """Split bronze records into (readable objects with search_criteria and
+    results, rejects as ``keep`` and record).  Rejects are non-objects and
+    objects whose Results is present but is not a list of objects or nulls;
+    objects without Results are readable."""
+    read = read_records(bronze, keep)
     return (
-        flagged.filter(~F.col("_reject")).drop("_reject"),
-        flagged.filter(F.col("_reject")).drop("_reject"),
+        read.filter(~F.col("malformed")).select(*keep, "search_criteria", "results"),
+        read.filter(F.col("malformed")).select(*keep, "record"),
     )
 
 
