@@ -3,7 +3,7 @@
 A Spark overwrite deletes the old files before writing the new ones, so a
 failed overwrite loses the previous table.  Instead every publication writes
 its tables into a fresh run folder ``<root>/_runs/<run_id>/<table>`` and, only
-after all of them are written, a small manifest ``<root>/_runs/<run_id>/_manifest``.
+after all of them are written, a small manifest file ``<root>/_runs/<run_id>/_manifest.json``.
 Readers take the newest run that has a manifest, so they see either all the
 old tables or all the new ones.  Folders are listed through the Hadoop file
 system of the path, so the same code works on HDFS, object stores and local
@@ -13,13 +13,13 @@ disk.  Old runs are left in place; their retention is an operations choice.
 from __future__ import annotations
 
 import datetime as dt
+import json
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 RUNS = "_runs"
-MANIFEST = "_manifest"
+MANIFEST = "_manifest.json"
 
 
 def _fs(spark: SparkSession, path: str):
@@ -42,11 +42,11 @@ def completed_runs(spark: SparkSession, root: str) -> list[str]:
     """Run ids under ``root`` that have a manifest, oldest first."""
     fs, _ = _fs(spark, root)
     jvm = spark.sparkContext._jvm
-    pattern = jvm.org.apache.hadoop.fs.Path(f"{root}/{RUNS}/*/{MANIFEST}/_SUCCESS")
+    pattern = jvm.org.apache.hadoop.fs.Path(f"{root}/{RUNS}/*/{MANIFEST}")
     found = fs.globStatus(pattern)
     if found is None:
         return []
-    return sorted(s.getPath().getParent().getParent().getName() for s in found)
+    return sorted(s.getPath().getParent().getName() for s in found)
 
 
 def latest_run(spark: SparkSession, root: str) -> str | None:
@@ -74,14 +74,40 @@ def publish(
         if partition_by and name in partition_by:
             w = w.partitionBy(*partition_by[name])
         w.save(f"{base}/{name}")
-    manifest = spark.createDataFrame(
-        [(run_id, sorted(tables), fmt, dict(notes or {}))],
-        "run_id string, tables array<string>, format string, notes map<string,string>",
-    )
-    manifest.coalesce(1).write.mode("errorifexists").json(f"{base}/{MANIFEST}")
+    manifest = {"run_id": run_id, "tables": sorted(tables), "format": fmt, "notes": dict(notes or {})}
+    _write_text(spark, f"{base}/{MANIFEST}", json.dumps(manifest))
     return run_id
 
 
+def _write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Write a small UTF-8 file through the path's file system, failing if it
+    exists; the file becomes visible when closed."""
+    fs, p = _fs(spark, path)
+    out = fs.create(p, False)
+    try:
+        out.write(bytearray(text.encode("utf-8")))
+    finally:
+        out.close()
+
+
+def _read_text(spark: SparkSession, path: str) -> str:
+    fs, p = _fs(spark, path)
+    stream = fs.open(p)
+    try:
+        return spark.sparkContext._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
+    finally:
+        stream.close()
+
+
+def manifest(spark: SparkSession, root: str, run_id: str | None = None) -> dict:
+    """The manifest of the given or latest published run; empty when nothing
+    is published yet."""
+    run_id = run_id or latest_run(spark, root)
+    if run_id is None:
+        return {}
+    return json.loads(_read_text(spark, f"{root}/{RUNS}/{run_id}/{MANIFEST}"))
+
+
 def table_path(spark: SparkSession, root: str, name: str, run_id: str | None = None) -> str:
     """Folder of ``name`` in the given or latest published run."""
     run_id = run_id or latest_run(spark, root)
@@ -100,16 +126,10 @@ def read_table(spark: SparkSession, root: str, name: str, run_id: str | None = N
 
 def run_tables(spark: SparkSession, root: str, run_id: str) -> list[str]:
     """Table names listed in a run's manifest."""
-    m = spark.read.json(f"{root}/{RUNS}/{run_id}/{MANIFEST}")
-    return list(m.select(F.explode("tables")).toPandas().iloc[:, 0])
+    return list(manifest(spark, root, run_id)["tables"])
 
 
 def run_notes(spark: SparkSession, root: str, run_id: str | None = None) -> dict[str, str]:
     """Notes of the given or latest published run; empty when nothing is
-    published yet.  The manifest is one small row."""
-    run_id = run_id or latest_run(spark, root)
-    if run_id is None:
-        return {}
-    m = spark.read.schema("notes map<string,string>").json(f"{root}/{RUNS}/{run_id}/{MANIFEST}")
-    row = m.first()
-    return dict(row["notes"] or {}) if row is not None else {}
+    published yet."""
+    return dict(manifest(spark, root, run_id).get("notes", {}))
