@@ -91,21 +91,21 @@ def dedup_first_wins(df: DataFrame, order: Sequence[str], key_col: str = setting
     """Keep the first row (smallest ``order``) of every non-empty key, whole,
     and every keyless row ('' or null key).  Columns are unchanged.
 
-    The keyed part is ``min(struct(order..., rest...))`` per key: a partial
-    aggregate on each map task leaves one row per key before the shuffle, so a
-    key holding a third of all rows costs no more than any other.  Keyless
-    rows never shuffle.
+    One aggregation over one pass of the input: the group is the key, and a
+    keyless row is its own group (its order values).  ``min(struct(order...,
+    rest...))`` has a partial (map-side) step, so a key holding a third of all
+    rows is reduced to one row per task before the shuffle.
     """
     cols = df.columns
     rest = [c for c in cols if c not in order and c != key_col]
     keyless = F.coalesce(F.col(key_col), F.lit("")) == ""
-    firsts = (
-        df.filter(~keyless)
-        .groupBy(key_col)
+    solo = F.when(keyless, F.struct(*[F.col(c) for c in order])).alias("_solo")
+    return (
+        df.groupBy(F.col(key_col), solo)
         .agg(F.min(F.struct(*[F.col(c) for c in order], *[F.col(c) for c in rest])).alias("_first"))
         .select(key_col, "_first.*")
+        .select(*cols)
     )
-    return firsts.select(*cols).unionByName(df.filter(keyless).select(*cols))
 
 
 def duplicate_records(df: DataFrame, order_col: str = "record_id", key_col: str = settings.KEY_COLUMN) -> DataFrame:

@@ -17,16 +17,22 @@ from vinlake.operators import marts, quality
 from vinlake.operators.silver import dedup_first_wins, fill_defaults
 from vinlake.operators.typed import enforce_column_limits, normalize_lookup, rename_columns
 from vinlake.plans import storage
-from vinlake.sources.lines import bronze_records, rejected_lines, split_rejects
+from vinlake.sources.lines import bronze_records, read_records, rejected_lines
 
 BRONZE_ORDER = ["line_id", "idx"]
 
 
 def silver_from_bronze(bronze: DataFrame) -> tuple[DataFrame, DataFrame]:
     """(silver rows with their line_id and idx, rejected records) from bronze
-    records.  Objects are read for SearchCriteria and Results, pivoted,
-    defaulted and deduplicated first-wins in (line_id, idx) order."""
-    fields, rejects = split_rejects(bronze.select("line_id", "idx", "record"))
+    records.  Objects are pivoted, defaulted and deduplicated first-wins in
+    (line_id, idx) order.  A stored bronze table already carries the parsed
+    fields (see ``bronze_layer``), so its JSON is not parsed again."""
+    if "malformed" in bronze.columns:
+        read = bronze
+    else:
+        read = read_records(bronze.select("line_id", "idx", "record"))
+    fields = read.filter(~F.col("malformed")).select("line_id", "idx", "search_criteria", "results")
+    rejects = read.filter(F.col("malformed")).select("line_id", "idx", "record")
     rows = fill_defaults(fields, keep=BRONZE_ORDER)
     return dedup_first_wins(rows, BRONZE_ORDER), rejects
 
@@ -41,9 +47,13 @@ def silver_from_records(records: DataFrame, order_col: str = "record_id", keep_o
 
 def bronze_layer(spark: SparkSession, lines: DataFrame, root: str) -> DataFrame:
     """Publish the bronze records of ``lines`` (line_id, file_name, line_no,
-    line) with the malformed lines as a side table; return stored bronze."""
+    line) with the malformed lines as a side table; return stored bronze.
+
+    Each record is stored as its JSON text (every field kept) next to the
+    fields silver reads (search_criteria, results) and its malformed flag, so
+    the record is parsed once, here, and silver reads plain columns."""
     session.prepare(spark)
-    bronze = bronze_records(lines.select("line_id", "line"))
+    bronze = read_records(bronze_records(lines.select("line_id", "line")))
     malformed = rejected_lines(lines)
     run = storage.publish(spark, root, {"bronze": bronze, "malformed_lines": malformed})
     return storage.read_table(spark, root, "bronze", run)
