@@ -124,3 +124,13 @@ def test_blank_malformed_valid_cover_every_line(spark, data_dir):
     rejected = src.rejected_lines(lines).count()
     blank = src.classify_lines(lines).filter(F.col("kind") == "blank").count()
     assert parsed + rejected + blank == lines.count()
+
+
+def test_single_pass_ingest_splits_records_and_rejects(odd):
+    out = src.ingest_lines(odd)
+    recs = sorted((r["line_id"], r["idx"]) for r in out.filter("kind = 'record'").collect())
+    want = sorted((r["line_id"], r["idx"]) for r in src.bronze_records(odd).collect())
+    assert recs == want
+    bad = {r["line_id"]: (r["record"], r["idx"], r["file_name"]) for r in out.filter("kind = 'malformed'").collect()}
+    assert {k: v[0] for k, v in bad.items()} == {r["line_id"]: r["text"] for r in src.rejected_lines(odd).collect()}
+    assert all(v[1] == -1 and v[2] is not None for v in bad.values())

@@ -17,7 +17,7 @@ from vinlake.operators import marts, quality
 from vinlake.operators.silver import dedup_first_wins, fill_defaults
 from vinlake.operators.typed import enforce_column_limits, normalize_lookup, rename_columns
 from vinlake.plans import storage
-from vinlake.sources.lines import bronze_records, read_records, rejected_lines
+from vinlake.sources.lines import ingest_lines, read_records
 
 BRONZE_ORDER = ["line_id", "idx"]
 
@@ -47,16 +47,37 @@ def silver_from_records(records: DataFrame, order_col: str = "record_id", keep_o
 
 def bronze_layer(spark: SparkSession, lines: DataFrame, root: str) -> DataFrame:
     """Publish the bronze records of ``lines`` (line_id, file_name, line_no,
-    line) with the malformed lines as a side table; return stored bronze.
+    line) and the malformed lines in one pass; return stored bronze.
 
-    Each record is stored as its JSON text (every field kept) next to the
-    fields silver reads (search_criteria, results) and its malformed flag, so
-    the record is parsed once, here, and silver reads plain columns."""
+    Both go into one table partitioned by kind, so each reader lists only its
+    own folder.  Each record is stored as its JSON text (every field kept)
+    next to the fields silver reads (search_criteria, results) and its
+    malformed flag, so the record is parsed once, here, and silver reads plain
+    columns."""
     session.prepare(spark)
-    bronze = read_records(bronze_records(lines.select("line_id", "line")))
-    malformed = rejected_lines(lines)
-    run = storage.publish(spark, root, {"bronze": bronze, "malformed_lines": malformed})
-    return storage.read_table(spark, root, "bronze", run)
+    run = storage.publish(spark, root, {INGESTED: ingest_lines(lines)}, partition_by={INGESTED: ["kind"]})
+    return stored_bronze(spark, root, run)
+
+
+INGESTED = "ingested_lines"
+
+
+def stored_bronze(spark: SparkSession, root: str, run_id: str | None = None) -> DataFrame:
+    """Bronze records of a published bronze stage: line_id, idx, record,
+    search_criteria, results, malformed.  Reads only the records' folder."""
+    df = storage.read_table(spark, root, INGESTED, run_id)
+    return df.filter(F.col("kind") == "record").select(
+        "line_id", "idx", "record", "search_criteria", "results", "malformed"
+    )
+
+
+def stored_malformed_lines(spark: SparkSession, root: str, run_id: str | None = None) -> DataFrame:
+    """Malformed lines of a published bronze stage: line_id, file_name,
+    line_no and the line as stored."""
+    df = storage.read_table(spark, root, INGESTED, run_id)
+    return df.filter(F.col("kind") == "malformed").select(
+        "line_id", "file_name", "line_no", F.col("record").alias("text")
+    )
 
 
 def silver_layer(spark: SparkSession, bronze: DataFrame, root: str) -> DataFrame:
@@ -136,7 +157,7 @@ def run_all_layers(
     silver = silver_layer(spark, bronze, f"{root}/silver")
     vehicles, lookup = typed_layer(spark, silver.select(*settings.SILVER_COLUMNS), raw_lookup, f"{root}/typed")
     top, body, _ = gold_layer(spark, vehicles, lookup, f"{root}/gold", load_time)
-    malformed = storage.read_table(spark, f"{root}/bronze", "malformed_lines")
+    malformed = stored_malformed_lines(spark, f"{root}/bronze")
     return quality.layer_row_counts(
         {
             "lines": lines,

@@ -111,6 +111,42 @@ def split_rejects(bronze: DataFrame, keep: tuple[str, ...] = ("line_id", "idx"))
     )
 
 
+def ingest_lines(lines: DataFrame) -> DataFrame:
+    """One pass over ``lines`` (line_id, file_name, line_no, line) giving both
+    bronze records and quarantined lines, told apart by ``kind``:
+
+    * 'record': one row per record of a well-formed line (idx its position,
+      record its JSON text) with the fields silver reads (search_criteria,
+      results, malformed);
+    * 'malformed': one row per malformed line, idx -1, record the line as
+      stored.
+
+    Blank lines give nothing.  Every line is stripped and checked once, and
+    each record is parsed once, so the raw lines are scanned a single time.
+    """
+    c = classify_lines(lines.select("line_id", "file_name", "line_no", "line"))
+    kind = F.col("kind")
+    outputs = (
+        F.when(kind == "valid", record_texts(F.col("text")))
+        .when(kind == "malformed", F.array(F.col("line")))
+        .otherwise(F.array().cast("array<string>"))
+    )
+    out = c.select(
+        "line_id", "file_name", "line_no",
+        F.when(kind == "valid", F.lit("record")).otherwise(F.lit("malformed")).alias("kind"),
+        F.posexplode(outputs).alias("idx", "record"),
+    ).withColumn("idx", F.when(F.col("kind") == "malformed", F.lit(-1)).otherwise(F.col("idx")))
+    parsed = read_response(F.when(F.col("kind") == "record", F.col("record")))
+    return out.select(
+        "kind", "line_id", "idx", "record",
+        F.when(F.col("kind") == "malformed", F.col("file_name")).alias("file_name"),
+        F.when(F.col("kind") == "malformed", F.col("line_no")).alias("line_no"),
+        parsed["search_criteria"].alias("search_criteria"),
+        parsed["results"].alias("results"),
+        F.coalesce(parsed["malformed"], F.lit(True)).alias("malformed"),
+    )
+
+
 def file_ingest_counts(lines: DataFrame, file_col: str = "file_name", line_col: str = "line") -> DataFrame:
     """Per source file: lines, blank_lines, malformed_lines and records (an
     array line counting its elements).  One narrow pass and one aggregation."""
