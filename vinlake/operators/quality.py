@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from vinlake import settings
 from vinlake.functions.casts import is_int_text, is_number_text
-from vinlake.operators.marts import KEY, filter_valid_vin, top_k
+from vinlake.operators.marts import KEY, filter_valid_vin, small_side, top_k
 from vinlake.operators.typed import load_time_column
 
 
@@ -95,13 +95,14 @@ def summary_stats(vehicles: DataFrame, load_time: dt.datetime | None = None) ->
 
 def unmatched_vehicles(vehicles: DataFrame, lookup: DataFrame) -> DataFrame:
     """Per (vehicle_type_id, body_class_id) of keyed vehicles with no lookup
-    row (nulls never match): unmatched rows and distinct keys."""
+    row (nulls never match): unmatched rows and distinct keys.  The lookup's
+    distinct id pairs are broadcast only when their count is checked small."""
     keys = settings.LOOKUP_KEYS
     lk = lookup.select(*keys).filter(F.col(keys[0]).isNotNull() & F.col(keys[1]).isNotNull()).distinct()
     v = filter_valid_vin(vehicles.select(KEY, *keys))
     cond = [v[k] == lk[k] for k in keys]
     return (
-        v.join(F.broadcast(lk), cond, "left_anti")
+        v.join(small_side(lk), cond, "left_anti")
         .groupBy(*keys)
         .agg(F.count(F.lit(1)).alias("rows"), F.countDistinct(KEY).alias("vehicles"))
     )

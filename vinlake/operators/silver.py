@@ -112,14 +112,17 @@ def duplicate_records(df: DataFrame, order_col: str = "record_id", key_col: str
     """Rows that first-wins deduplication drops: (order_col, key, kept_<order_col>)
     for every non-first row of a non-empty key.
 
-    The kept id per key is a small aggregate (one row per key); it is joined
-    back on the key, which Spark may broadcast when small and which AQE splits
-    when a key is hot.
+    The kept id per key is an aggregate of one row per key.  It is broadcast
+    to the rows when its row count is checked small, so a hot key never lands
+    in one task; a larger one is joined by shuffle, where adaptive execution
+    splits a hot key's partition.
     """
+    from vinlake.operators.marts import small_side
+
     keyed = df.filter(F.coalesce(F.col(key_col), F.lit("")) != "").select(order_col, key_col)
     kept = keyed.groupBy(key_col).agg(F.min(order_col).alias(f"kept_{order_col}"))
     return (
-        keyed.join(kept, key_col)
+        keyed.join(small_side(kept), key_col)
         .filter(F.col(order_col) != F.col(f"kept_{order_col}"))
         .select(order_col, key_col, f"kept_{order_col}")
     )
