@@ -396,5 +396,6 @@ def incremental_silver_merge(spark: SparkSession, folder: str) -> DataFrame:
     day of received_at first; the result equals one full silver rebuild."""
     session.prepare(spark)
     root = session.new_work_dir(spark, "silver-daily")
-    merge.merge_daily(spark, _records(spark, folder), root, lambda day: silver.fill_defaults(day, keep=("record_id",)))
+    records = table(spark, folder, "decode_records")
+    merge.merge_daily(spark, records, root, lambda day: silver.fill_defaults(day, keep=("record_id",)))
     return merge.read_silver(spark, root).select(*settings.SILVER_COLUMNS)

@@ -46,7 +46,7 @@ def merge_into_silver(
     if done is None:
         combined = rows
     else:
-        current = storage.read_table(spark, root, SILVER)
+        current = storage.read_table(spark, root, SILVER, schema=rows.schema)
         combined = current.unionByName(rows.select(*current.columns))
     merged = dedup_first_wins(combined, list(order))
     storage.publish(spark, root, {SILVER: merged}, notes={MERGED_THROUGH: label})
@@ -64,6 +64,20 @@ def day_labels(records: DataFrame, time_col: str = "received_at") -> list[str]:
     return [r["d"].isoformat() for r in days.toLocalIterator() if r["d"] is not None]
 
 
+DAY = "_day"
+
+
+def stage_by_day(spark: SparkSession, records: DataFrame, path: str, time_col: str = "received_at") -> list[str]:
+    """Write ``records`` once into ``path`` partitioned by the UTC day of
+    ``time_col`` and return the days written (ISO dates), oldest first.  The
+    days come from the folder names, so no query runs for them."""
+    day = F.date_format(F.to_date(F.col(time_col)), "yyyy-MM-dd")
+    records.filter(F.col(time_col).isNotNull()).withColumn(DAY, day).write.partitionBy(DAY).parquet(path)
+    fs, _ = storage._fs(spark, path)
+    found = fs.globStatus(spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{path}/{DAY}=*")) or []
+    return sorted(st.getPath().getName().split("=", 1)[1] for st in found)
+
+
 def merge_daily(
     spark: SparkSession,
     records: DataFrame,
@@ -75,13 +89,15 @@ def merge_daily(
     """Merge ``records`` one UTC day of ``time_col`` at a time, oldest first,
     into the silver table under ``root``; ``to_rows`` turns a day's records
     into silver rows with the order columns.  Days already merged are
-    skipped.  Returns the days merged by this call.  Each day is read with a
-    time-range filter that reaches the file scan."""
+    skipped.  Returns the days merged by this call.
+
+    The records are first staged once, partitioned by day, so each day reads
+    only its own folder: the input is scanned once however many days it
+    spans, and each merge costs one day plus the stored silver."""
+    staged = f"{root}/_staged/{storage.new_run_id()}"
     merged = []
-    for label in day_labels(records, time_col):
-        lo = dt.datetime.fromisoformat(label).replace(tzinfo=dt.timezone.utc)
-        hi = lo + dt.timedelta(days=1)
-        day = records.filter((F.col(time_col) >= F.lit(lo)) & (F.col(time_col) < F.lit(hi)))
+    for label in stage_by_day(spark, records, staged, time_col):
+        day = spark.read.option("basePath", staged).parquet(f"{staged}/{DAY}={label}").drop(DAY)
         if merge_into_silver(spark, root, to_rows(day), order, label):
             merged.append(label)
     return merged
