@@ -4,6 +4,7 @@ used to check the Spark jobs on whole test tables."""
 from __future__ import annotations
 
 import json
+import re
 
 # Characters str.strip() removes by default, spelled out: ASCII controls,
 # space, next line, no-break and ogham space, the U+2000 block, line and
@@ -106,3 +107,19 @@ def lines_to_silver(lines):
             if not is_reject(rec):
                 rows.append(silver_row(rec))
     return first_wins(rows)
+
+
+def record_dict(row):
+    """A decode_records row as the response object it came from."""
+    results = row["results"]
+    if results is not None:
+        results = [
+            None if e is None else {"Variable": e["variable"], "Value": e["value"], "ValueId": e["value_id"]}
+            for e in results
+        ]
+    return {"SearchCriteria": row["search_criteria"], "Results": results}
+
+
+_W = "[" + "".join("\\u%04x" % ord(c) for c in WS) + "]*"
+INT_TEXT = re.compile(f"{_W}[+-]?[0-9]+{_W}")
+NUMBER_TEXT = re.compile(f"{_W}[+-]?(([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?|(?i:nan|inf|infinity)){_W}")
