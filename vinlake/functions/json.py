@@ -72,6 +72,13 @@ OUTER_SCHEMA = "struct<SearchCriteria:string,Results:string>"
 RESULTS_SCHEMA = "array<struct<Variable:string,Value:string,ValueId:string>>"
 
 
+def _let(value: Column, body) -> Column:
+    """``body(v)`` with ``v`` bound to ``value``, which is evaluated once:
+    Spark would otherwise compute an expression again at every place it is
+    used, and a JSON parse is the costly part of a row."""
+    return F.element_at(F.transform(F.array(value), body), 1)
+
+
 def read_response(record: Column | str) -> Column:
     """Struct of search_criteria, results (entries as variable, value,
     value_id) and malformed, read from a record's JSON text with one parse of
@@ -83,12 +90,18 @@ def read_response(record: Column | str) -> Column:
     last value.
     """
     r = _col(record)
-    outer = F.from_json(r, OUTER_SCHEMA, STRICT_OPTIONS)
-    raw = outer["Results"]
-    parsed = F.from_json(raw, RESULTS_SCHEMA, STRICT_OPTIONS)
-    malformed = ~is_object_text(r) | (raw.isNotNull() & (~raw.startswith("[") | parsed.isNull()))
-    return F.struct(
-        outer["SearchCriteria"].alias("search_criteria"),
-        parsed.cast(ENTRY_TYPE).alias("results"),
-        malformed.alias("malformed"),
-    )
+
+    def with_outer(outer):
+        raw = outer["Results"]
+
+        def with_results(parsed):
+            malformed = ~is_object_text(r) | (raw.isNotNull() & (~raw.startswith("[") | parsed.isNull()))
+            return F.struct(
+                outer["SearchCriteria"].alias("search_criteria"),
+                parsed.cast(ENTRY_TYPE).alias("results"),
+                malformed.alias("malformed"),
+            )
+
+        return _let(F.from_json(raw, RESULTS_SCHEMA, STRICT_OPTIONS), with_results)
+
+    return _let(F.from_json(r, OUTER_SCHEMA, STRICT_OPTIONS), with_outer)

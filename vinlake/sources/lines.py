@@ -93,8 +93,14 @@ def bronze_records(lines: DataFrame, order_col: str = "line_id", line_col: str =
 
 def read_records(bronze: DataFrame, keep: tuple[str, ...] = ("line_id", "idx")) -> DataFrame:
     """Bronze records read once: ``keep`` columns, record, search_criteria,
-    results and malformed (see ``read_response``)."""
-    return bronze.select(*keep, "record", read_response(F.col("record")).alias("_r")).select(
+    results and malformed (see ``read_response``).
+
+    The fields come out of a one-element generator.  Catalyst never pushes a
+    filter on generated columns below the generator, so a later filter on
+    ``malformed`` does not copy the JSON parse into the filter: each record
+    is parsed exactly once."""
+    one = F.array(F.struct(read_response(F.col("record")).alias("_r")))
+    return bronze.select(*keep, "record", F.inline(one)).select(
         *keep, "record", "_r.search_criteria", "_r.results", "_r.malformed"
     )
 
@@ -136,14 +142,14 @@ def ingest_lines(lines: DataFrame) -> DataFrame:
         F.when(kind == "valid", F.lit("record")).otherwise(F.lit("malformed")).alias("kind"),
         F.posexplode(outputs).alias("idx", "record"),
     ).withColumn("idx", F.when(F.col("kind") == "malformed", F.lit(-1)).otherwise(F.col("idx")))
-    parsed = read_response(F.when(F.col("kind") == "record", F.col("record")))
-    return out.select(
+    parsed = F.array(F.struct(read_response(F.when(F.col("kind") == "record", F.col("record"))).alias("_r")))
+    return out.select("*", F.inline(parsed)).select(
         "kind", "line_id", "idx", "record",
         F.when(F.col("kind") == "malformed", F.col("file_name")).alias("file_name"),
         F.when(F.col("kind") == "malformed", F.col("line_no")).alias("line_no"),
-        parsed["search_criteria"].alias("search_criteria"),
-        parsed["results"].alias("results"),
-        F.coalesce(parsed["malformed"], F.lit(True)).alias("malformed"),
+        F.col("_r.search_criteria").alias("search_criteria"),
+        F.col("_r.results").alias("results"),
+        F.coalesce(F.col("_r.malformed"), F.lit(True)).alias("malformed"),
     )
 
 
