@@ -134,3 +134,23 @@ def test_single_pass_ingest_splits_records_and_rejects(odd):
     bad = {r["line_id"]: (r["record"], r["idx"], r["file_name"]) for r in out.filter("kind = 'malformed'").collect()}
     assert {k: v[0] for k, v in bad.items()} == {r["line_id"]: r["text"] for r in src.rejected_lines(odd).collect()}
     assert all(v[1] == -1 and v[2] is not None for v in bad.values())
+
+
+@pytest.mark.parametrize("folder_name", ["sf0.01", "odd"])
+def test_top_models_from_lines_whole_table(spark, data_dir, folder_name):
+    from collections import defaultdict
+
+    from vinlake.plans import jobs
+
+    folder = f"{data_dir}/{folder_name}"
+    lines = spark.read.parquet(f"{folder}/decode_lines.parquet")
+    groups = defaultdict(set)
+    for r in bf.lines_to_silver([(x["line_id"], x["line"]) for x in lines.toLocalIterator()]):
+        if r["Sent_VIN"]:
+            y = r["Model_Year"]
+            year = int(y.strip(bf.WS)) if bf.INT_TEXT.fullmatch(y) else None
+            groups[(year, r["Make"], r["Model"])].add(r["Sent_VIN"])
+    counts = {g: len(v) for g, v in groups.items()}
+    got = jobs.top_models_from_lines(spark, folder).collect()
+    assert sorted((r["vehicle_count"] for r in got), reverse=True) == sorted(counts.values(), reverse=True)[:10]
+    assert all(counts[(r["model_year"], r["make"], r["model"])] == r["vehicle_count"] for r in got)

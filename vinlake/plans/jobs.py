@@ -54,7 +54,9 @@ def _silver(spark, folder, keep_order: bool = False) -> DataFrame:
 
 
 def _lines_silver(spark, folder) -> DataFrame:
-    bronze = src.bronze_records(_lines(spark, folder))
+    """Silver rows straight from the lines, without storing bronze: the
+    single-pass ingest's records (idx >= 0; quarantined lines carry -1)."""
+    bronze = src.ingest_lines(_lines(spark, folder)).filter(F.col("idx") >= 0)
     s, _ = layers.silver_from_bronze(bronze)
     return s.select(*settings.SILVER_COLUMNS)
 
