@@ -1,6 +1,5 @@
 """Publication, the daily silver merge and the streams."""
 
-import tempfile
 
 import pytest
 from pyspark.errors import PySparkException
@@ -79,7 +78,7 @@ def _feed(spark, work, start):
 
 def test_stream_silver_matches_batch_after_restart(spark):
     session.prepare(spark)
-    work = tempfile.mkdtemp(prefix="stream-silver-", dir="/tmp")
+    work = session.new_work_dir(spark, "test-stream-silver")
     _feed(spark, work, lambda s: ingest.start_silver_ingest(spark, s, f"{work}/out", f"{work}/ckpt", with_top_models=True))
     got = rows_of(ingest.current_silver(spark, f"{work}/out"))
     batch, _ = layers.silver_from_bronze(src.bronze_records(_frame(spark, DROP_1 + DROP_2)))
@@ -92,12 +91,12 @@ def test_stream_silver_matches_batch_after_restart(spark):
 
 def test_stream_bronze_and_quarantine_exactly_once(spark):
     session.prepare(spark)
-    work = tempfile.mkdtemp(prefix="stream-bronze-", dir="/tmp")
+    work = session.new_work_dir(spark, "test-stream-bronze")
     _feed(spark, work, lambda s: ingest.start_bronze_ingest(spark, s, f"{work}/bronze", f"{work}/ckpt"))
     # A restart with nothing new must not repeat anything.
     ingest.start_bronze_ingest(spark, ingest.read_line_stream(spark, f"{work}/landing"), f"{work}/bronze", f"{work}/ckpt").awaitTermination()
     got = sorted((r["line_id"], r["idx"]) for r in spark.read.parquet(f"{work}/bronze").collect())
     assert got == [(1, 0), (3, 0), (5, 0), (7, 0), (7, 1)]
-    work2 = tempfile.mkdtemp(prefix="stream-rejects-", dir="/tmp")
+    work2 = session.new_work_dir(spark, "test-stream-rejects")
     _feed(spark, work2, lambda s: ingest.start_rejected_lines(spark, s, f"{work2}/rejects", f"{work2}/ckpt"))
     assert [r["line_id"] for r in spark.read.parquet(f"{work2}/rejects").collect()] == [6]
