@@ -18,11 +18,14 @@ def prepare(spark: SparkSession) -> SparkSession:
 
 
 def shared_dir(spark: SparkSession) -> str:
-    """The cluster's shared checkpoint folder, as named by spark.checkpoint.dir
-    or by the context's checkpoint directory.  Raises when neither is set."""
-    d = spark.sparkContext.getCheckpointDir() or spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
+    """The cluster's shared folder for working tables: the checkpoint folder
+    named by spark.checkpoint.dir (or set on the context), else a folder below
+    the session's warehouse directory, which clusters also keep on shared
+    storage."""
+    sc = spark.sparkContext
+    d = sc.getCheckpointDir() or sc.getConf().get("spark.checkpoint.dir", None)
     if not d:
-        raise RuntimeError("spark.checkpoint.dir is not set; name a shared folder for working tables")
+        d = spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/_vinlake_work"
     return d.rstrip("/")
 
 
