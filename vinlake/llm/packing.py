@@ -25,7 +25,7 @@ from vinlake.llm.work import ranges, stored, text_slices, with_row_key
 
 SEQUENCE = 2048
 LANES = 128  # pieces of one length are numbered in so many separate groups
-SEARCH_STEPS = 20_000
+SEARCH_STEPS = 2_500
 
 Filling = tuple[int, list[int]]  # how many sequences, and the lengths in each
 
@@ -94,7 +94,7 @@ def completions(counts: np.ndarray, room: int, most: int = 4) -> list[list[int]]
 
     out += [[int(a), room - int(a)] for a in pairs(room)[::-1][:most]]
     if len(out) < most:
-        for b in np.flatnonzero(present[:room])[::-1]:
+        for b in np.flatnonzero(present[:room])[::-1][: 4 * most]:
             for a in pairs(room - int(b))[::-1][:1]:
                 three = [int(b), int(a), room - int(b) - int(a)]
                 if all(counts[n] >= three.count(n) for n in three):

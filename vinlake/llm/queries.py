@@ -7,8 +7,11 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from vinlake.llm.byte_bpe import encode_and_decode
 from vinlake.llm.exact_dedup import exact_duplicates
 from vinlake.llm.language_id import identify, train
+from vinlake.llm.language_model import count_words, score_documents
+from vinlake.llm.near_dedup import near_duplicates
 from vinlake.llm.nearest import nearest_neighbours
 from vinlake.llm.packing import pack, token_pieces
 from vinlake.llm.token_files import read_token_files, write_token_files
@@ -74,3 +77,22 @@ def stored_token_ids(spark: SparkSession, sf_dir: str) -> DataFrame:
     path = new_work_dir(spark, "token-files")
     write_token_files(table(spark, sf_dir, "documents"), path, tokenizer_file("word_bpe_49k.json"))
     return read_token_files(spark, path).withColumn("ids_crc32", F.crc32("ids")).drop("ids")
+
+
+def byte_tokens(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Number and digest of each document's byte-level ids, and of what they decode to."""
+    coded = encode_and_decode(table(spark, sf_dir, "documents"), tokenizer_file("byte_bpe_multi_50k.tiktoken"))
+    return coded.select("doc_id", "n_tokens", F.sha2("ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))
+
+
+def document_probabilities(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Log probabilities of every document, learned from nine of ten folds."""
+    docs = table(spark, sf_dir, "documents").select("doc_id", "text")
+    held_out = part_of(F.col("doc_id"), 10) == 0
+    scores = score_documents(docs, count_words(docs.where(~held_out)), tokenizer_file("piece_bpe_32k.model"))
+    return scores.withColumn("held_out", held_out)
+
+
+def near_copies(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The class of similar texts that each document belongs to."""
+    return near_duplicates(table(spark, sf_dir, "documents")).drop("row_key")

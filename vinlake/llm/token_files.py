@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from vinlake.llm.tokens import WordTokenizer
-from vinlake.llm.work import ranges, text_slices
+from vinlake.llm.work import as_binary, ranges, text_slices
 
 BLOCK = 256
 PER_WORD = np.array([60, 30, 20, 15, 12, 10, 8, 7, 6, 5, 4, 3, 2, 1])  # ids in a word, by selector
@@ -94,12 +94,6 @@ def unpack_ids(words: np.ndarray, first: np.ndarray, length: np.ndarray, apart:
     return ids
 
 
-def binary(values: np.ndarray, counts: np.ndarray) -> pa.Array:
-    """``counts[i]`` of ``values`` as the bytes of row ``i``."""
-    ends = np.append(0, np.cumsum(counts * values.itemsize)).astype(np.int32)
-    return pa.Array.from_buffers(pa.binary(), len(counts), [None, pa.py_buffer(ends), pa.py_buffer(np.ascontiguousarray(values))])
-
-
 def numbers(column: pa.Array, kind: str) -> np.ndarray:
     return np.frombuffer(b"".join(column.to_pylist()), kind)
 
@@ -125,8 +119,8 @@ def write_token_files(docs: DataFrame, path: str, tokenizer: str, end_id: int =
                     rows.column("doc_id"),
                     pa.array(before + np.cumsum(counts) - counts),
                     pa.array(counts),
-                    binary(words.astype("<u8"), word_ends - word_starts),
-                    binary((first - np.repeat(word_starts, blocks)).astype("<u4"), blocks),
+                    as_binary(words.astype("<u8"), word_ends - word_starts),
+                    as_binary((first - np.repeat(word_starts, blocks)).astype("<u4"), blocks),
                 ],
                 names=["shard", "doc_id", "shard_start", "n_tokens", "words", "blocks"],
             )
@@ -152,7 +146,7 @@ def read_token_files(spark: SparkSession, path: str) -> DataFrame:
             first = numbers(rows.column("blocks"), "<u4").astype(np.int64) + np.repeat(np.cumsum(word_counts) - word_counts, blocks)
             ids = unpack_ids(numbers(rows.column("words"), "<u8"), first, length, np.zeros(0, np.uint64))
             yield pa.RecordBatch.from_arrays(
-                [rows.column("shard"), rows.column("doc_id"), rows.column("shard_start"), rows.column("n_tokens"), binary(ids.astype("<u4"), counts)],
+                [rows.column("shard"), rows.column("doc_id"), rows.column("shard_start"), rows.column("n_tokens"), as_binary(ids.astype("<u4"), counts)],
                 names=["shard", "doc_id", "shard_start", "n_tokens", "ids"],
             )
 

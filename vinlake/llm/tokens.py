@@ -8,7 +8,7 @@ tokenizer's merge model; all others take its whole path.
 
 from __future__ import annotations
 
-import re
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -17,8 +17,9 @@ from tokenizers import Tokenizer
 
 from vinlake.llm.work import ranges
 
-# Latin letters without combining marks, then ASCII punctuation: the two tokens' classes the tokenizer splits by.
-PLAIN = re.compile(r"([a-zß-öø-ÿÀ-ÖØ-Þ]*)([!-/:-@\[-`{-~]*)")
+# Latin letters (without combining marks) and ASCII punctuation, two classes that the tokenizer splits apart.
+LETTERS = "^[a-zß-öø-ÿÀ-ÖØ-Þ]*"
+PUNCTUATION = "!\"#$%&'()*+,-./:;<=>?@[\\]^_`{|}~"
 
 
 def byte_letters() -> dict[int, str]:
@@ -38,30 +39,41 @@ class WordTokenizer:
         self.whole = Tokenizer.from_str(definition)
         self.whole.encode_special_tokens = True  # their strings in a text are ordinary text
         self.model, self.letters = self.whole.model, byte_letters()
-        self.known: dict[str, list[int]] = {"": []}
 
-    def part(self, text: str) -> list[int]:
-        """Ids of one run of letters or of punctuation."""
-        if (ids := self.known.get(text)) is None:
-            ids = self.known[text] = [t.id for t in self.model.tokenize(text.lower().translate(self.letters))]
-        return ids
+    def parts(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of each text end to end, and how many each has."""
+        plain = pc.match_substring_regex(texts, LETTERS + "$").to_pylist()
+        encoded = [
+            [t.id for t in self.model.tokenize(x if x.isascii() else x.lower().translate(self.letters))]
+            if direct
+            else self.whole.encode(x, add_special_tokens=False).ids
+            for x, direct in zip(texts.to_pylist(), plain, strict=True)
+        ]
+        lengths = np.fromiter(map(len, encoded), np.int64, len(encoded))
+        return np.fromiter(chain.from_iterable(encoded), np.uint32, int(lengths.sum())), lengths
 
-    def word(self, word: str) -> list[int]:
-        if m := PLAIN.fullmatch(word):
-            return self.part(m[1]) + self.part(m[2])
-        return self.whole.encode(word, add_special_tokens=False).ids
+    def words(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """The same for words, of which many share their letters or punctuation."""
+        stems = pc.ascii_rtrim(words, PUNCTUATION)
+        plain = pc.match_substring_regex(stems, LETTERS + "$")
+        stems = pc.if_else(plain, stems, words).dictionary_encode()
+        ends = pc.if_else(plain, pc.replace_substring_regex(words, LETTERS, ""), "").dictionary_encode()
+        ids, lengths = self.parts(pa.concat_arrays([stems.dictionary, ends.dictionary]))
+        codes = np.stack([stems.indices.to_numpy(), ends.indices.to_numpy() + len(stems.dictionary)], axis=1)
+        return repeated(ids, lengths, codes.ravel()), lengths[codes].sum(axis=1)
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """The ids of all texts end to end, and how many each text has."""
+        """The same for whole texts."""
         lists = pc.ascii_split_whitespace(pc.ascii_lower(texts))
         words = lists.flatten().dictionary_encode()
-        self.known = {"": []}  # bounded by one batch
-        encoded = [self.word(w) for w in words.dictionary.to_pylist()]
-        lengths = np.fromiter(map(len, encoded), np.int64, len(encoded))
-        ids = np.fromiter((i for w in encoded for i in w), np.uint32, int(lengths.sum()))
+        ids, lengths = self.words(words.dictionary)
         codes = words.indices.to_numpy()
-        counts = lengths[codes]
-        flat = ids[ranges((np.cumsum(lengths) - lengths)[codes], counts)]
-        ends = np.append(0, np.cumsum(counts))
+        ends = np.append(0, np.cumsum(lengths[codes]))
         words_before = np.append(0, np.cumsum(pc.list_value_length(lists).to_numpy(), dtype=np.int64))
-        return flat, np.diff(ends[words_before])
+        return repeated(ids, lengths, codes), np.diff(ends[words_before])
+
+
+def repeated(values: np.ndarray, lengths: np.ndarray, codes: np.ndarray) -> np.ndarray:
+    """The values of group ``codes[0]``, then of ``codes[1]`` and so on; the
+    groups lie end to end in ``values``."""
+    return values[ranges((np.cumsum(lengths) - lengths)[codes], lengths[codes])]

@@ -63,3 +63,9 @@ def ranges(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     lengths = lengths.astype(np.int64)
     before = np.cumsum(lengths) - lengths
     return np.repeat(starts - before, lengths) + np.arange(int(lengths.sum()))
+
+
+def as_binary(values: np.ndarray, counts: np.ndarray) -> pa.Array:
+    """``counts[i]`` of ``values`` as the bytes of row ``i``."""
+    ends = np.append(0, np.cumsum(counts * values.itemsize)).astype(np.int32)
+    return pa.Array.from_buffers(pa.binary(), len(counts), [None, pa.py_buffer(ends), pa.py_buffer(np.ascontiguousarray(values))])
