@@ -14,7 +14,7 @@ import uuid
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vinlake.llm.work import stored, with_row_key
+from vinlake.llm.work import numbered, stored
 
 WHITE_SPACE = " \t\n\v\f\r"
 BUCKETS = 64
@@ -49,9 +49,10 @@ def append_new(digests: DataFrame, index: str, buckets: int = BUCKETS) -> None:
     winners.write.bucketBy(buckets, "text_sha256").sortBy("text_sha256").mode("append").format("parquet").saveAsTable(index)
 
 
-def exact_duplicates(docs: DataFrame, index: str | None = None, buckets: int = BUCKETS) -> DataFrame:
+def exact_duplicates(docs: DataFrame, index: str | None = None, buckets: int = BUCKETS, row_key: str | None = None) -> DataFrame:
     """One row per document: ``doc_id``, ``keep_id``, ``group_size``, ``kept``,
-    ``text_sha256`` and ``row_key``, the document's number in this call.
+    ``text_sha256`` and ``row_key``, the document's number in this call (or its
+    value of the column that ``row_key`` names, which must be unique).
 
     ``docs`` needs ``doc_id`` and ``text``.  Texts are equal when they agree
     without ASCII white space; null and empty texts are equal too.  A repeated
@@ -62,7 +63,7 @@ def exact_duplicates(docs: DataFrame, index: str | None = None, buckets: int = B
     """
     index = index or new_index(docs.sparkSession)
     digests = stored(
-        with_row_key(docs.select("doc_id", "text"), "row_key").select(
+        numbered(docs, row_key).select(
             "doc_id",
             text_digest(F.col("text")).alias("text_sha256"),
             F.coalesce(F.char_length("text"), F.lit(0)).alias("n_chars"),

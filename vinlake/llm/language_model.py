@@ -24,7 +24,7 @@ import sentencepiece
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from vinlake.llm.work import flat_bytes, stored, text_slices, with_row_key
+from vinlake.llm.work import flat_bytes, numbered, stored, text_slices
 
 END = ""  # stands for the end of a document among the words
 SMOOTHING = 0.1
@@ -175,7 +175,7 @@ def score_documents(docs: DataFrame, counts: WordCounts, vocabulary_file: str) -
     new, tokens = counts.new, max(1, counts.tokens)
     divisor = counts.tokens + SMOOTHING * (counts.distinct + 1)
     shared = docs.sparkSession.sparkContext.broadcast((scores, frequent["word"].tolist(), frequent["n"].to_numpy(np.float64)))
-    keyed = with_row_key(docs.select("doc_id", "text"), "row_key")
+    keyed = numbered(docs)
 
     def score(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         scores, words, n = shared.value

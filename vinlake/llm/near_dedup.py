@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from vinlake.llm.components import components
-from vinlake.llm.work import as_binary, flat_bytes, ranges, stored, text_slices, with_row_key
+from vinlake.llm.work import as_binary, flat_bytes, numbered, ranges, stored, text_slices
 
 SHINGLE = 5
 SIMILARITY = 0.8
@@ -110,7 +110,7 @@ def signatures(text: np.ndarray, shingle: np.ndarray, count: np.ndarray, texts:
     return found.reshape(texts, SLOTS)
 
 
-def sketch(docs: DataFrame) -> DataFrame:
+def sketch(docs: DataFrame, row_key: str | None = None) -> DataFrame:
     """``row_key``, ``doc_id``, ``content`` (a hash of the multiset), ``bands``,
     ``slots`` (16 bits of each) and ``elements`` (sorted 32-bit hashes of
     shingle and occurrence, so that multisets compare as sets)."""
@@ -141,8 +141,7 @@ def sketch(docs: DataFrame) -> DataFrame:
                 names=["row_key", "doc_id", "content", "bands", "slots", "elements"],
             )
 
-    keyed = with_row_key(docs.select("doc_id", "text"), "row_key")
-    return keyed.mapInArrow(run, "row_key long, doc_id long, content long, bands array<long>, slots binary, elements binary")
+    return numbered(docs, row_key).mapInArrow(run, "row_key long, doc_id long, content long, bands array<long>, slots binary, elements binary")
 
 
 def similarity(a: np.ndarray, b: np.ndarray) -> float:
@@ -171,16 +170,16 @@ def links_within(group: pd.DataFrame, least: float = SIMILARITY) -> pd.DataFrame
     return pd.DataFrame(out, columns=["a", "b"], dtype=np.int64)
 
 
-def near_duplicates(docs: DataFrame, least: float = SIMILARITY) -> DataFrame:
+def near_duplicates(docs: DataFrame, least: float = SIMILARITY, row_key: str | None = None) -> DataFrame:
     """``row_key``, ``doc_id``, ``class_id`` and ``kept`` for every document.
 
     Documents of one class are linked by texts with a similarity of ``least``
     or more; ``class_id`` is the smallest ``doc_id`` of the class, and the
     document that has it stays (one of them, if rows repeat).  Texts without
     words, null ones too, are similar to none.  ``docs`` needs ``doc_id`` and
-    ``text``.
+    ``text``; ``row_key`` may name a column that numbers its rows.
     """
-    sketched = stored(sketch(docs), "sketches")
+    sketched = stored(sketch(docs, row_key), "sketches")
     texts = sketched.where("content is not null").groupBy("content").agg(F.min("row_key").alias("id"))
     texts = stored(texts, "distinct-texts")
     labels = texts.select("id", F.col("id").alias("component"))

@@ -14,6 +14,7 @@ from vinlake.llm.language_model import count_words, score_documents
 from vinlake.llm.near_dedup import near_duplicates
 from vinlake.llm.nearest import nearest_neighbours
 from vinlake.llm.packing import pack, token_pieces
+from vinlake.llm.suffix_dedup import remove_repeats
 from vinlake.llm.token_files import read_token_files, write_token_files
 from vinlake.llm.url_filter import judge_urls
 from vinlake.session import new_work_dir
@@ -96,3 +97,12 @@ def document_probabilities(spark: SparkSession, sf_dir: str) -> DataFrame:
 def near_copies(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The class of similar texts that each document belongs to."""
     return near_duplicates(table(spark, sf_dir, "documents")).drop("row_key")
+
+
+def repeated_passages(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How much of every document is removed as repeated, and a digest of the rest."""
+    cut = remove_repeats(table(spark, sf_dir, "documents").select("doc_id", "text"))
+    removed = F.expr("aggregate(removed, 0L, (n, r) -> n + r.end - r.first)")
+    return cut.select(
+        "doc_id", "n_bytes", removed.alias("n_removed"), F.size("removed").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256")
+    )

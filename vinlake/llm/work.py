@@ -29,6 +29,13 @@ def with_row_key(df: DataFrame, key: str) -> DataFrame:
     return df.withColumn(key, F.monotonically_increasing_id())
 
 
+def numbered(docs: DataFrame, row_key: str | None = None) -> DataFrame:
+    """``doc_id``, ``text`` and ``row_key``: the column of this name, or else new numbers."""
+    if row_key is None:
+        return with_row_key(docs.select("doc_id", "text"), "row_key")
+    return docs.select("doc_id", "text", F.col(row_key).alias("row_key"))
+
+
 def text_slices(
     batches: Iterable[pa.RecordBatch], text: str = "text", limit: int = SLICE_BYTES
 ) -> Iterator[pa.RecordBatch]:
