@@ -3,7 +3,7 @@
 Every byte inside a string of ``LENGTH`` bytes that also starts elsewhere is
 removed.  Three steps keep the work in proportion to what repeats:
 
-1. Each string of ``LENGTH`` bytes is assigned to an anchor, the 32-byte piece of
+1. Each string of ``LENGTH`` bytes is assigned to an anchor, the 64-byte piece of
    least hash within it.  Neighbouring strings with one anchor form a segment.
    Equal strings have equal anchors, so only segments of one anchor can share
    any.  Segments are compared by hash: equal ones are repeated as a whole.
@@ -29,9 +29,9 @@ from vinlake.llm.near_dedup import mix
 from vinlake.llm.work import as_binary, flat_bytes, stored, text_slices
 
 LENGTH = 200
-ANCHOR = 32
-INDEX_BYTES = 2 << 20  # text in one run-length index
-BLOCK = 5000  # segments; of an anchor with more, every two blocks meet
+ANCHOR = 64
+INDEX_BYTES = 1 << 20  # about so much text in one run-length index
+BLOCK = 3000  # segments; of an anchor with more, every two blocks meet
 PLACE = np.uint64((1 << 28) - 1)  # room for a position beside a hash
 FACTOR, INVERSE = 0x9E3779B97F4A7C15, pow(0x9E3779B97F4A7C15, -1, 1 << 64)
 BYTE_HASHES = mix(np.arange(1, 257, dtype=np.uint64) * np.uint64(FACTOR))
@@ -89,23 +89,33 @@ def segment_rows(docs: DataFrame) -> DataFrame:
     return docs.mapInArrow(run, "doc_key long, start int, strings short, anchor long, content long")
 
 
+def sorted_places(keys: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:
+    """The order of ``keys``, equal ones by place, and the keys in this order.
+    Keys of ``width`` bits that leave room for a place are sorted with it."""
+    bits = len(keys).bit_length()
+    if width + bits > 64:
+        order = np.argsort(keys, kind="stable")
+        return order, keys[order]
+    both = np.sort(keys << np.uint64(bits) | np.arange(len(keys), dtype=np.uint64))
+    return (both & np.uint64((1 << bits) - 1)).astype(np.int64), both >> np.uint64(bits)
+
+
 def suffix_order(text: np.ndarray) -> np.ndarray:
     """Suffixes in the order of their first ``DEPTH`` bytes, by doubling ranks."""
-    padded = np.append(text, np.zeros(8, np.uint8)).astype(np.uint64)
+    known, bits = 5, len(text).bit_length()
+    padded = np.append(text, np.zeros(known, np.uint8)).astype(np.uint64)
     key = np.zeros(len(text), np.uint64)
-    for i in range(8):
+    for i in range(known):
         key = key << np.uint64(8) | padded[i : i + len(text)]
-    known = 8
+    order, key = sorted_places(key, 8 * known)
     while True:
-        order = np.argsort(key, kind="stable")
-        key = key[order]
-        rank = np.empty(len(text), np.int64)
-        rank[order] = np.cumsum(np.append(False, key[1:] != key[:-1]))
-        if known >= DEPTH or rank[order[-1]] == len(text) - 1:
+        rank = np.empty(len(text), np.uint64)
+        rank[order] = np.cumsum(np.append(np.uint64(1), key[1:] != key[:-1]), dtype=np.uint64)
+        if known >= DEPTH or rank[order[-1]] == len(text):
             return order
         step = min(known, DEPTH - known)
-        after = np.append(rank[step:] + 1, np.zeros(step, np.int64))
-        key = rank.astype(np.uint64) << np.uint64(32) | after.astype(np.uint64)
+        after = np.append(rank[step:], np.zeros(step, np.uint64))
+        order, key = sorted_places(rank << np.uint64(bits) | after, 2 * bits)
         known += step
 
 
@@ -149,13 +159,13 @@ def repeats(docs: DataFrame) -> DataFrame:
     """``doc_key`` and ``spans`` (first byte, end) to remove, overlapping and in
     no order, for documents that have any."""
     rows = stored(segment_rows(docs), "segments")
-    distinct = rows.groupBy("anchor", "content").agg(F.count("*").alias("n"), F.min(F.struct("doc_key", "start", "strings")).alias("at"))
+    distinct = rows.groupBy("anchor", "content").agg(F.count("*").alias("n"), *(F.first(c).alias(c) for c in ("doc_key", "start", "strings")))
     distinct = stored(distinct, "distinct-segments")
     mixed = distinct.groupBy("anchor").agg(F.count("*").alias("segments")).where("segments > 1")
     compared = stored(distinct.join(mixed, "anchor"), "mixed-segments")
-    total = compared.agg(F.sum(F.col("at.strings") + LENGTH)).first()[0] or 0
-    wanted = compared.groupBy(F.col("at.doc_key").alias("doc_key")).agg(
-        F.collect_list(F.struct("anchor", "content", "segments", F.col("at.start").alias("start"), (F.col("at.strings") + LENGTH - 1).alias("bytes"))).alias("wanted")
+    total = compared.agg(F.sum(F.col("strings") + LENGTH)).first()[0] or 0
+    wanted = compared.groupBy("doc_key").agg(
+        F.collect_list(F.struct("anchor", "content", "segments", "start", (F.col("strings") + LENGTH - 1).alias("bytes"))).alias("wanted")
     )
     cut = "transform(wanted, w -> struct(w.anchor, w.content, w.segments, substring(cast(text as binary), w.start + 1, w.bytes) as bytes))"
     pieces = docs.join(wanted, "doc_key").select(F.explode(F.expr(cut)).alias("s")).select("s.*")
@@ -167,7 +177,7 @@ def repeats(docs: DataFrame) -> DataFrame:
         .select("anchor", "content", "bytes", "part", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"))
     )
     found = grouped.groupBy("part", "i", "j").applyInPandas(repeated_strings, "anchor long, content long, first int, end int")
-    whole = distinct.where("n > 1").select("anchor", "content", F.lit(0).alias("first"), F.col("at.strings").cast("int").alias("end"))
+    whole = distinct.where("n > 1").select("anchor", "content", F.lit(0).alias("first"), F.col("strings").cast("int").alias("end"))
     marks = whole.unionByName(found)
     span = F.struct((F.col("start") + F.col("first")).alias("first"), (F.col("start") + F.col("end") + LENGTH - 1).alias("end"))
     return rows.join(marks, ["anchor", "content"]).groupBy("doc_key").agg(F.collect_list(span).alias("spans"))
