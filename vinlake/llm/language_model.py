@@ -24,7 +24,7 @@ import sentencepiece
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from vinlake.llm.work import flat_bytes, numbered, stored, text_slices
+from vinlake.llm.work import flat_bytes, intermediate_files, numbered, stored, text_slices
 
 END = ""  # stands for the end of a document among the words
 SMOOTHING = 0.1
@@ -39,6 +39,10 @@ class WordCounts(NamedTuple):
     distinct: int
     new: float  # how likely the next word is one that was not seen
 
+    @property
+    def divisor(self) -> float:
+        return self.tokens + SMOOTHING * (self.distinct + 1)
+
 
 def words_of(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     """Distinct words (A-Z lower-cased, cut at ASCII white space) as a
@@ -172,8 +176,7 @@ def score_documents(docs: DataFrame, counts: WordCounts, vocabulary_file: str) -
     vocabulary = Path(vocabulary_file).read_bytes()
     scores, end_score = piece_scores(counts, vocabulary)
     frequent = counts.counts.where((F.col("n") * FREQUENT >= counts.tokens) | (F.col("word") == END)).toPandas()
-    new, tokens = counts.new, max(1, counts.tokens)
-    divisor = counts.tokens + SMOOTHING * (counts.distinct + 1)
+    new, tokens, divisor = counts.new, max(1, counts.tokens), counts.divisor
     shared = docs.sparkSession.sparkContext.broadcast((scores, frequent["word"].tolist(), frequent["n"].to_numpy(np.float64)))
     keyed = numbered(docs)
 
@@ -209,7 +212,14 @@ def score_documents(docs: DataFrame, counts: WordCounts, vocabulary_file: str) -
             )
 
     schema = "row_key long, doc_id long, n_tokens long, n_known long, base_score double, score double, rare array<struct<word: string, split: double>>"
-    scored = stored(keyed.mapInArrow(score, schema), "scores")
+    with intermediate_files(docs.sparkSession):
+        scored = stored(keyed.mapInArrow(score, schema), "scores")
+        return stored(with_rare_words(scored, counts), "document-scores", keep=True)
+
+
+def with_rare_words(scored: DataFrame, counts: WordCounts) -> DataFrame:
+    """Add the words that were not sent to every task to the documents' sums."""
+    new, tokens, divisor = counts.new, max(1, counts.tokens), counts.divisor
     term = F.log10((F.coalesce("n", F.lit(0)) + SMOOTHING) / divisor)
     known = F.log10((1 - new) * F.col("n") / tokens + new * F.exp("split"))
     rest = (

@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from vinlake.llm.components import components
-from vinlake.llm.work import as_binary, flat_bytes, numbered, ranges, stored, text_slices
+from vinlake.llm.work import as_binary, flat_bytes, intermediate_files, numbered, ranges, stored, text_slices
 
 SHINGLE = 5
 SIMILARITY = 0.8
@@ -179,7 +179,12 @@ def near_duplicates(docs: DataFrame, least: float = SIMILARITY, row_key: str | N
     words, null ones too, are similar to none.  ``docs`` needs ``doc_id`` and
     ``text``; ``row_key`` may name a column that numbers its rows.
     """
-    sketched = stored(sketch(docs, row_key), "sketches")
+    with intermediate_files(docs.sparkSession):
+        return stored(classes_of(stored(sketch(docs, row_key), "sketches"), least), "near-classes", keep=True)
+
+
+def classes_of(sketched: DataFrame, least: float) -> DataFrame:
+    """The same for the rows of ``sketch``."""
     texts = sketched.where("content is not null").groupBy("content").agg(F.min("row_key").alias("id"))
     texts = stored(texts, "distinct-texts")
     labels = texts.select("id", F.col("id").alias("component"))

@@ -26,7 +26,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from vinlake.llm.near_dedup import mix
-from vinlake.llm.work import as_binary, flat_bytes, stored, text_slices
+from vinlake.llm.work import as_binary, flat_bytes, intermediate_files, stored, text_slices
 
 LENGTH = 200
 ANCHOR = 64
@@ -51,7 +51,7 @@ def segments(data: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, ...]:
     n = len(data) - LENGTH + 1
     none = np.zeros(0, np.int64)
     if n <= 0:
-        return none, none, none, none, none
+        return none, none, none, none, none.astype(np.int32)
     sums = np.zeros(len(data) + 1, np.uint64)
     np.cumsum(BYTE_HASHES[data] * powers(FACTOR, len(data)), out=sums[1:])
     back = powers(INVERSE, len(data) + 1)
@@ -72,7 +72,7 @@ def segments(data: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, ...]:
     end = first + count - 1 + LENGTH
     text_hash = mix((sums[end] - sums[first]) * back[first] + count.astype(np.uint64))
     text = np.searchsorted(starts, first, side="right") - 1
-    return text, first - starts[text], count, pieces[anchor[first]].view(np.int64), text_hash.view(np.int64)
+    return text, first - starts[text], count, pieces[anchor[first]].view(np.int64), (text_hash >> np.uint64(32)).astype(np.uint32).view(np.int32)
 
 
 def segment_rows(docs: DataFrame) -> DataFrame:
@@ -86,7 +86,7 @@ def segment_rows(docs: DataFrame) -> DataFrame:
                 names=["doc_key", "start", "strings", "anchor", "content"],
             )
 
-    return docs.mapInArrow(run, "doc_key long, start int, strings short, anchor long, content long")
+    return docs.mapInArrow(run, "doc_key long, start int, strings short, anchor long, content int")
 
 
 def sorted_places(keys: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:
@@ -158,7 +158,20 @@ def repeated_strings(group: pd.DataFrame) -> pd.DataFrame:
 def repeats(docs: DataFrame) -> DataFrame:
     """``doc_key`` and ``spans`` (first byte, end) to remove, overlapping and in
     no order, for documents that have any."""
-    rows = stored(segment_rows(docs), "segments")
+    with intermediate_files(docs.sparkSession):
+        return stored(repeated_spans(docs, shared_segments(docs)), "spans", keep=True)
+
+
+def shared_segments(docs: DataFrame) -> DataFrame:
+    """The segments whose anchor occurs more than once; most do not."""
+    with intermediate_files(docs.sparkSession):
+        rows = stored(segment_rows(docs), "segments")
+        shared = rows.groupBy("anchor").count().where("count > 1").select("anchor")
+        found = stored(rows.join(shared, "anchor"), "shared-segments", keep=True)
+    return found
+
+
+def repeated_spans(docs: DataFrame, rows: DataFrame) -> DataFrame:
     distinct = rows.groupBy("anchor", "content").agg(F.count("*").alias("n"), *(F.first(c).alias(c) for c in ("doc_key", "start", "strings")))
     distinct = stored(distinct, "distinct-segments")
     mixed = distinct.groupBy("anchor").agg(F.count("*").alias("segments")).where("segments > 1")
@@ -176,7 +189,7 @@ def repeats(docs: DataFrame) -> DataFrame:
         .withColumn("part", F.when(blocks == 1, F.pmod("anchor", F.lit(1 + total // INDEX_BYTES))).otherwise(F.col("anchor")))
         .select("anchor", "content", "bytes", "part", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"))
     )
-    found = grouped.groupBy("part", "i", "j").applyInPandas(repeated_strings, "anchor long, content long, first int, end int")
+    found = grouped.groupBy("part", "i", "j").applyInPandas(repeated_strings, "anchor long, content int, first int, end int")
     whole = distinct.where("n > 1").select("anchor", "content", F.lit(0).alias("first"), F.col("strings").cast("int").alias("end"))
     marks = whole.unionByName(found)
     span = F.struct((F.col("start") + F.col("first")).alias("first"), (F.col("start") + F.col("end") + LENGTH - 1).alias("end"))

@@ -3,11 +3,12 @@
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
+from contextlib import contextmanager
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vinlake.session import new_work_dir
@@ -15,17 +16,43 @@ from vinlake.session import new_work_dir
 SLICE_BYTES = 8 << 20
 
 
-def stored(df: DataFrame, purpose: str) -> DataFrame:
+_to_remove: list[list[str]] = []
+
+
+def stored(df: DataFrame, purpose: str, keep: bool = False) -> DataFrame:
     """``df`` written once as Parquet in the cluster's shared folder and read
-    back: later steps read the same rows even if executors are lost."""
+    back: later steps read the same rows even if executors are lost.  Inside
+    ``intermediate_files`` it lasts as long as that block; with ``keep``, as long
+    as the block around that one, if any."""
     path = new_work_dir(df.sparkSession, purpose)
+    blocks = _to_remove[:-1] if keep else _to_remove
+    if blocks:
+        blocks[-1].append(path)
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+@contextmanager
+def intermediate_files(spark: SparkSession) -> Iterator[None]:
+    """Remove what ``stored`` wrote within the block once the block ends."""
+    _to_remove.append([])
+    try:
+        yield
+    finally:
+        for path in _to_remove.pop():
+            remove(spark, path)
+
+
+def remove(spark: SparkSession, path: str) -> None:
+    """Delete a folder that this run has made."""
+    folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+    folder.getFileSystem(spark._jsc.hadoopConfiguration()).delete(folder, True)
+
+
 def with_row_key(df: DataFrame, key: str) -> DataFrame:
-    """``df`` with a number for each row, so that repeated rows stay apart.
-    Store the result before reading it twice."""
+    """``df`` with a number for each row, so that repeated rows stay apart.  The
+    numbers are the same at each reading of a stored table; store the result of
+    anything else before reading it twice."""
     return df.withColumn(key, F.monotonically_increasing_id())
 
 
