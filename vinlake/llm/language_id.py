@@ -63,7 +63,7 @@ def train(docs: DataFrame, text: str = "text", lang: str = "lang", rows: int = T
     sample = labelled.where(F.pmod(F.xxhash64("text"), F.lit(1 << 30)) < int(share * (1 << 30)))
 
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for piece in text_slices(batches):
+        for piece in text_slices(batches, limit=2 << 20):
             found, starts = grams(piece.column("text"))
             code = pc.index_in(piece.column("lang"), pa.array(languages)).to_numpy().astype(np.uint64)
             keys, n = np.unique(np.repeat(code, np.diff(starts)) << np.uint64(32) | found, return_counts=True)
@@ -125,7 +125,7 @@ def identify(docs: DataFrame, model: LanguageFilter, text: str = "text") -> Data
         for batch in batches:
             original = batch.column(batch.schema.get_field_index(text))
             best, score = [], []
-            for piece in text_slices([batch], text):
+            for piece in text_slices([batch], text, limit=2 << 20):
                 known = piece.column(piece.schema.get_field_index("_letter")).to_numpy(zero_copy_only=False)
                 if not model.languages:
                     best.append(np.zeros(len(known), int)), score.append(np.zeros(len(known)))

@@ -40,8 +40,7 @@ def pack_ids(ids: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarra
     wide = ids > PAYLOAD
     apart = ids[wide]
     grid[row, column] = np.where(wide, np.cumsum(wide) - 1, ids).astype(np.uint64)
-    bits = np.frexp(grid.astype(np.float64))[1].astype(np.int8)
-    bits[grid >> np.minimum(bits, 60).astype(np.uint64) > 0] += 1
+    bits = np.minimum(np.frexp(grid.astype(np.float64))[1], 60).astype(np.int8)  # at most one too many, by rounding
     bits[row[wide], column[wide]] = 61  # fits no selector
 
     choice = np.full((len(length), BLOCK), ESCAPE, np.int8)
