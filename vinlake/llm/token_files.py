@@ -39,7 +39,8 @@ def pack_ids(ids: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarra
     row, column = np.repeat(np.arange(len(length)), length), ranges(np.zeros(len(length), np.int64), length)
     wide = ids > PAYLOAD
     apart = ids[wide]
-    grid[row, column] = np.where(wide, np.cumsum(wide) - 1, ids).astype(np.uint64)
+    grid[row, column] = ids
+    grid[row[wide], column[wide]] = np.arange(len(apart))
     bits = np.minimum(np.frexp(grid.astype(np.float64))[1], 60).astype(np.int8)  # at most one too many, by rounding
     bits[row[wide], column[wide]] = 61  # fits no selector
 
