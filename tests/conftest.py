@@ -29,9 +29,3 @@ def spark():
         s.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="vinlake-test-", dir="/tmp"))
     yield s
     s.stop()
-
-
-def rows_of(df):
-    """Rows as a sorted list of tuples, None sorting first, for multiset
-    comparison."""
-    return sorted((tuple(r) for r in df.collect()), key=lambda t: [(x is not None, str(x)) for x in t])

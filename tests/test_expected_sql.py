@@ -6,7 +6,7 @@ import decimal
 import duckdb
 import pytest
 
-from conftest import rows_of
+from frames import rows_of
 from vinlake.plans import expected_sql, jobs
 
 CASES = {

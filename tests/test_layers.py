@@ -5,7 +5,7 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from conftest import rows_of
+from frames import rows_of
 from vinlake import session, settings
 from vinlake.operators import silver, typed
 from vinlake.plans import layers, merge, storage
@@ -50,6 +50,8 @@ def test_later_batch_with_earlier_record_replaces_row(spark):
     assert not merge.merge_into_silver(spark, root, spark.createDataFrame([(1, "K1", "z")], schema), ["record_id"], "b")
     got = sorted(tuple(r) for r in merge.read_silver(spark, root).collect())
     assert got == [(5, "K1", "early"), (11, "", "x"), (12, "", "y")]
+    # A batch writes its own rows only.
+    assert spark.read.parquet(merge.merged_parts(spark, root)["b"]).count() == 2
 
 
 # Made-up response lines: the key K1 first arrives late with line_id 1.

@@ -2,13 +2,15 @@
 on made-up lines with every kind of fault and on whole test tables against
 a row-by-row Python statement of the rules."""
 
+import gzip
 import json
 
 import pytest
+from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 import bruteforce as bf
-from conftest import rows_of
+from frames import rows_of
 from vinlake import session, settings
 from vinlake.plans import layers
 from vinlake.sources import lines as src
@@ -154,3 +156,48 @@ def test_top_models_from_lines_whole_table(spark, data_dir, folder_name):
     got = jobs.top_models_from_lines(spark, folder).collect()
     assert sorted((r["vehicle_count"] for r in got), reverse=True) == sorted(counts.values(), reverse=True)[:10]
     assert all(counts[(r["model_year"], r["make"], r["model"])] == r["vehicle_count"] for r in got)
+
+
+def test_array_elements_keep_their_spelling(spark):
+    session.prepare(spark)
+    numbers = ["2022.0", "1" * 50, "1e999", '"2022.0"', "null", "true", '{"a": 2022.0}', "[1.50]"]
+    parsed = spark.createDataFrame([(1, "[" + ", ".join(numbers) + "]")], "line_id bigint, value string")
+    got = [r["record"] for r in src.flatten_records(parsed).orderBy("idx").collect()]
+    assert [g.replace(" ", "") for g in got] == [n.replace(" ", "") for n in numbers]
+
+
+def test_lines_beyond_reader_limits_are_valid(spark):
+    session.prepare(spark)
+    # Made-up lines: a very long string, a very long number, an array over the variant size limit.
+    long = [(1, '{"a": "%s"}' % ("x" * 21_000_000)), (2, '{"a": %s}' % ("1" * 1200))]
+    long += [(3, "[%s]" % ", ".join('{"a": "%s"}' % ("y" * 1_000_000) for _ in range(20)))]
+    lines = spark.createDataFrame(long, "line_id bigint, line string")
+    got = src.bronze_records(lines).select("line_id", F.length("record").alias("n")).collect()
+    assert sorted(r["line_id"] for r in got) == [1, 2] + [3] * 20
+    assert all(r["n"] > 1000 for r in got)
+
+
+def test_quoted_results_are_rejected(spark):
+    session.prepare(spark)
+    records = ['{"Results": "[]"}', '{"Results": "[{}]"}', '{"Results": "\\u005b]"}', '{"Results": []}', '{"Results": [{"Value": "[x]"}]}', '{"a": "[", "Results": null}']
+    bronze = spark.createDataFrame([(i, 0, r) for i, r in enumerate(records)], "line_id bigint, idx int, record string")
+    good, bad = src.split_rejects(bronze)
+    assert sorted(r["line_id"] for r in bad.collect()) == [0, 1, 2]
+    assert sorted(r["line_id"] for r in good.collect()) == [3, 4, 5]
+
+
+def test_gzipped_files_to_silver(spark, tmp_path):
+    session.prepare(spark)
+    # Made-up responses of one key: the first line of the first file wins.
+    line = '{"SearchCriteria": "VIN:1HGCM82633A004352", "Results": [{"Variable": "Make", "Value": "%s"}]}'
+    for name, makes in (("b", ["LATE", "LATER"]), ("a", ["FIRST", "SECOND"])):
+        with gzip.open(tmp_path / f"{name}.jsonl.gz", "wt") as f:
+            f.write("\n".join(line % m for m in makes) + "\nnot json\n")
+    lines = src.read_jsonl_files(spark, f"{tmp_path}/*.jsonl.gz")
+    assert [r["line_no"] for r in lines.orderBy("line_id").collect()] == [1, 2, 3, 1, 2, 3]
+    root = session.new_work_dir(spark, "test-gzip")
+    bronze = layers.bronze_layer(spark, lines, f"{root}/bronze")
+    silver = layers.silver_layer(spark, bronze, f"{root}/silver").collect()
+    assert [r["Make"] for r in silver] == ["FIRST"]
+    with pytest.raises(PySparkException):
+        src.read_jsonl_files(spark, f"{tmp_path}/none.jsonl.gz").count()

@@ -29,6 +29,9 @@ STRICT_OPTIONS = {
     "allowComments": "false",
     "allowBackslashEscapingAnyCharacter": "false",
     "mode": "PERMISSIVE",
+    # The reader's own limits would refuse valid lines.
+    "maxStringLen": str(2**31 - 1),
+    "maxNumLen": str(2**31 - 1),
 }
 
 ENTRY_TYPE = "array<struct<variable:string,value:string,value_id:string>>"
@@ -56,11 +59,23 @@ def parse_strict_json(text: Column | str) -> Column:
 def record_texts(value: Column | str) -> Column:
     """Records of one valid JSON value as an array of JSON texts: the elements
     of a top-level array (one level only, ``[]`` giving none), else the value
-    itself.  Array elements are re-serialized, so number spelling and spacing
-    inside them may change while their JSON value does not."""
+    itself.  Elements keep the spelling of their numbers.
+
+    The string reader gives each element's text but drops a string's quotes, so
+    strings come from the variant reader.  That one refuses arrays beyond its
+    size limit; in these, a string element appears without quotes."""
     v = _col(value)
-    elements = F.try_parse_json(v).cast("array<variant>")
-    return F.when(v.startswith("["), F.transform(elements, lambda e: F.to_json(e))).otherwise(F.array(v))
+    texts = F.from_json(v, "array<string>", STRICT_OPTIONS)
+    typed = F.transform(F.try_parse_json(v).cast("array<variant>"), lambda e: F.to_json(e))
+    # A number too large for a double comes out of the variant reader as a string.
+    infinite = ("Infinity", "-Infinity")
+    both = F.arrays_zip(texts.alias("text"), F.coalesce(typed, F.array().cast("array<string>")).alias("typed"))
+
+    def element(e: Column) -> Column:
+        number = e["typed"].isin([f'"{i}"' for i in infinite]) & ~e["text"].isin(*infinite)
+        return F.when(e["typed"].startswith('"') & ~number, e["typed"]).otherwise(F.coalesce(e["text"], F.lit("null")))
+
+    return F.when(v.startswith("["), F.transform(both, element)).otherwise(F.array(v))
 
 
 def is_object_text(record: Column | str) -> Column:
@@ -69,6 +84,9 @@ def is_object_text(record: Column | str) -> Column:
 
 
 OUTER_SCHEMA = "struct<SearchCriteria:string,Results:string>"
+# A string value whose text begins with a bracket; only then may Results be a
+# string that looks like a list.
+QUOTED_LIST = r'"(\[|\\u005[bB])'
 RESULTS_SCHEMA = "array<struct<Variable:string,Value:string,ValueId:string>>"
 
 
@@ -95,7 +113,9 @@ def read_response(record: Column | str) -> Column:
         raw = outer["Results"]
 
         def with_results(parsed):
-            malformed = ~is_object_text(r) | (raw.isNotNull() & (~raw.startswith("[") | parsed.isNull()))
+            as_list = F.from_json(r, "struct<Results:array<string>>", STRICT_OPTIONS)["Results"]
+            quoted = F.when(r.rlike(QUOTED_LIST), as_list.isNull()).otherwise(False)
+            malformed = ~is_object_text(r) | (raw.isNotNull() & (~raw.startswith("[") | parsed.isNull() | quoted))
             return F.struct(
                 outer["SearchCriteria"].alias("search_criteria"),
                 parsed.cast(ENTRY_TYPE).alias("results"),

@@ -22,7 +22,6 @@ from vinlake.operators.typed import load_time_column
 KEY = "sent_vin"
 # Largest lookup, in rows, that is broadcast to the join; a larger one is
 # joined by shuffle.
-BROADCAST_MAX_ROWS = 1_000_000
 
 
 def filter_valid_vin(df: DataFrame, key_col: str = KEY) -> DataFrame:
@@ -68,25 +67,16 @@ def top_makes_by_keys(vehicles: DataFrame, k: int = 10) -> DataFrame:
     return top_k(count_distinct_by_group(vehicles, ["make"]), k, tie_breakers=["make"])
 
 
-def small_side(lookup: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """``lookup`` marked for broadcast when it has at most ``max_rows`` rows;
-    otherwise unchanged, leaving Spark to shuffle both sides."""
-    n = lookup.limit(max_rows + 1).count()
-    return F.broadcast(lookup) if n <= max_rows else lookup
-
-
 def join_lookup(
     vehicles: DataFrame,
     lookup: DataFrame,
     lookup_cols: Sequence[str] = ("csv_line", "lx_bodyclass_lvl1", "lx_bodyclass_lvl2"),
-    checked: bool = False,
 ) -> DataFrame:
     """Inner equi-join on vehicle_type_id and body_class_id; a null id on
     either side never matches.  One row per matching pair, vehicle columns
-    first.  ``checked`` says the lookup is already sized for broadcast."""
+    first."""
     keys = settings.LOOKUP_KEYS
     right = lookup.select(*keys, *[c for c in lookup_cols if c in lookup.columns])
-    right = right if checked else small_side(right)
     cond = [vehicles[k] == right[k] for k in keys]
     return vehicles.join(right, cond, "inner").select(
         *[vehicles[c] for c in vehicles.columns], *[right[c] for c in lookup_cols if c in lookup.columns]

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from vinlake import settings
 from vinlake.functions.casts import is_int_text, is_number_text
-from vinlake.operators.marts import KEY, filter_valid_vin, small_side, top_k
+from vinlake.operators.marts import KEY, filter_valid_vin, top_k
 from vinlake.operators.typed import load_time_column
 
 
@@ -102,7 +102,7 @@ def unmatched_vehicles(vehicles: DataFrame, lookup: DataFrame) -> DataFrame:
     v = filter_valid_vin(vehicles.select(KEY, *keys))
     cond = [v[k] == lk[k] for k in keys]
     return (
-        v.join(small_side(lk), cond, "left_anti")
+        v.join(lk, cond, "left_anti")
         .groupBy(*keys)
         .agg(F.count(F.lit(1)).alias("rows"), F.countDistinct(KEY).alias("vehicles"))
     )

@@ -17,7 +17,6 @@ from pyspark.sql import functions as F
 
 from vinlake import settings
 from vinlake.functions.text import _col, vin_key
-from vinlake.operators.marts import small_side
 
 
 def extract_vin(df: DataFrame, criteria_col: str = "search_criteria", key_col: str = settings.KEY_COLUMN) -> DataFrame:
@@ -25,28 +24,31 @@ def extract_vin(df: DataFrame, criteria_col: str = "search_criteria", key_col: s
     return df.withColumn(key_col, vin_key(F.col(criteria_col)))
 
 
-def _mapped_entries(results: Column) -> Column:
-    """Entries of results whose variable is one of the mapped attributes, so
-    the per-attribute lookups scan a short list."""
+ENTRIES = "_entries"
+
+
+def mapped_entries(results: Column | str) -> Column:
+    """Generator of one column, ``_entries``: those of results whose variable
+    is a mapped attribute.  Generated columns are computed once, however many
+    attributes are looked up in them."""
     names = list(settings.ATTRIBUTES)
-    return F.filter(results, lambda e: e["variable"].isin(names))
+    return F.inline(F.array(F.struct(F.filter(_col(results), lambda e: e["variable"].isin(names)).alias(ENTRIES))))
 
 
 def _is_variable(name: str):
     return lambda e: e["variable"] == name
 
 
-def attribute_columns(results: Column | str, names: Sequence[str] | None = None) -> list[Column]:
-    """One column per mapped attribute, in mapping order: the field the job
+def attribute_columns(names: Sequence[str] | None = None) -> list[Column]:
+    """One column per mapped attribute of ``_entries``, in mapping order: the field the job
     reads (value_id for the two ids, value otherwise) of the last entry whose
     variable equals the attribute name exactly; null when there is no such
     entry or that entry's field is null."""
-    entries = _mapped_entries(_col(results))
     out = []
     for (variable, (silver_name, field)), name in zip(
         settings.ATTRIBUTES.items(), names or [s for s, _ in settings.ATTRIBUTES.values()], strict=True
     ):
-        last = F.try_element_at(F.filter(entries, _is_variable(variable)), F.lit(-1))
+        last = F.try_element_at(F.filter(ENTRIES, _is_variable(variable)), F.lit(-1))
         out.append(last[field].alias(name))
     return out
 
@@ -55,7 +57,7 @@ def pivot_attributes(df: DataFrame, results_col: str = "results", keep: Sequence
     """``keep`` columns plus the ten attributes under typed-layer names, null
     where absent."""
     names = [t for _, t, _ in settings.VEHICLE_COLUMNS[1:]]
-    return df.select(*keep, *attribute_columns(results_col, names))
+    return df.select(*keep, mapped_entries(results_col)).select(*keep, *attribute_columns(names))
 
 
 def select_value_or_id(df: DataFrame, results_col: str = "results", keep: Sequence[str] = ("record_id",)) -> DataFrame:
@@ -84,8 +86,9 @@ def fill_defaults(
     anything missing: ``keep`` columns, then Sent_VIN and the ten attributes
     under their silver names."""
     silver_names = [s for s, _ in settings.ATTRIBUTES.values()]
-    attrs = [F.coalesce(c, F.lit("")).alias(n) for c, n in zip(attribute_columns(results_col), silver_names, strict=True)]
-    return df.select(*keep, vin_key(F.col(criteria_col)).alias(settings.KEY_COLUMN), *attrs)
+    attrs = [F.coalesce(c, F.lit("")).alias(n) for c, n in zip(attribute_columns(), silver_names, strict=True)]
+    key = vin_key(F.col(criteria_col)).alias(settings.KEY_COLUMN)
+    return df.select(*keep, key, mapped_entries(results_col)).select(*keep, settings.KEY_COLUMN, *attrs)
 
 
 def dedup_first_wins(df: DataFrame, order: Sequence[str], key_col: str = settings.KEY_COLUMN) -> DataFrame:
@@ -113,16 +116,14 @@ def duplicate_records(df: DataFrame, order_col: str = "record_id", key_col: str
     """Rows that first-wins deduplication drops: (order_col, key, kept_<order_col>)
     for every non-first row of a non-empty key.
 
-    The kept id per key is an aggregate of one row per key.  It is broadcast
-    to the rows when its row count is checked small, so a hot key never lands
-    in one task; a larger one is joined by shuffle, where adaptive execution
-    splits a hot key's partition.
+    The kept id per key is an aggregate of one row per key.  Spark broadcasts it
+    when its size allows; else adaptive execution splits a hot key's partition.
     """
 
     keyed = df.filter(F.coalesce(F.col(key_col), F.lit("")) != "").select(order_col, key_col)
     kept = keyed.groupBy(key_col).agg(F.min(order_col).alias(f"kept_{order_col}"))
     return (
-        keyed.join(small_side(kept), key_col)
+        keyed.join(kept, key_col)
         .filter(F.col(order_col) != F.col(f"kept_{order_col}"))
         .select(order_col, key_col, f"kept_{order_col}")
     )

@@ -108,9 +108,8 @@ def gold_layer(
     """Publish both gold marts, stamped with one load time, together; return
     the stored marts and the run id."""
     load_time = load_time or dt.datetime.now(dt.timezone.utc)
-    lk = marts.small_side(lookup)
     top = marts.gold_top_models_mart(vehicles, load_time)
-    body = marts.gold_body_class_mart(vehicles, lk, load_time)
+    body = marts.gold_body_class_mart(vehicles, lookup, load_time)
     run = storage.publish(spark, root, {"top_vehicle_models": top, "body_class_distribution": body})
     return (
         storage.read_table(spark, root, "top_vehicle_models", run),

@@ -1,17 +1,15 @@
-"""Incremental upsert of silver rows into a stored silver table.
-
-The stored table keeps each row's order columns, so a later batch holding an
-earlier record of a key replaces the stored row, exactly as one full rebuild
-would decide.  Each merge publishes a new run (all-or-nothing, see
-``storage``) whose manifest records the label of the last batch merged;
-batches are merged in label order, and a batch whose label is not after the
-recorded one is skipped, so reruns change nothing and a stopped series of
-runs resumes where it left off.
+"""Incremental silver: batches are appended, and the first record wins on reading.
+
+Each batch is reduced to its own first row per key and written as a part of its
+own, so a merge costs one batch whatever is stored already.  Reading resolves
+keys over all parts by their order columns, exactly as one full rebuild would: a
+later batch may hold an earlier record.  A part counts once Spark has marked it
+complete; a batch whose part is complete is skipped, so reruns change nothing
+and a stopped series resumes where it left off.
 """
 
 from __future__ import annotations
 
-import datetime as dt
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -20,41 +18,30 @@ from pyspark.sql import functions as F
 from vinlake.operators.silver import dedup_first_wins
 from vinlake.plans import storage
 
-MERGED_THROUGH = "merged_through"
-SILVER = "silver"
+PARTS = "parts"
 
 
-def merged_through(spark: SparkSession, root: str) -> str | None:
-    """Label of the last batch merged into the silver table under ``root``."""
-    return storage.run_notes(spark, root).get(MERGED_THROUGH)
+def merged_parts(spark: SparkSession, root: str) -> dict[str, str]:
+    """Path of the complete part of each batch merged under ``root``, by label."""
+    fs, pattern = storage._fs(spark, f"{root}/{PARTS}/*/*/_SUCCESS")
+    parts = [mark.getPath().getParent() for mark in fs.globStatus(pattern) or []]
+    return {p.getParent().getName(): p.toString() for p in sorted(parts, key=lambda p: p.getName(), reverse=True)}
 
 
-def merge_into_silver(
-    spark: SparkSession,
-    root: str,
-    rows: DataFrame,
-    order: Sequence[str],
-    label: str,
-) -> bool:
-    """Merge one batch of silver rows (order columns plus silver columns)
-    into the silver table under ``root``; returns False when the batch was
-    already merged.  First row per non-empty key wins across old and new rows;
-    keyless rows are appended."""
-    done = merged_through(spark, root)
-    if done is not None and label <= done:
+def merge_into_silver(spark: SparkSession, root: str, rows: DataFrame, order: Sequence[str], label: str) -> bool:
+    """Append one batch of silver rows (order columns plus silver columns) to
+    the silver table under ``root``; returns False when the batch ``label`` was
+    already merged."""
+    if label in merged_parts(spark, root):
         return False
-    if done is None:
-        combined = rows
-    else:
-        current = storage.read_table(spark, root, SILVER, schema=rows.schema)
-        combined = current.unionByName(rows.select(*current.columns))
-    merged = dedup_first_wins(combined, list(order))
-    storage.publish(spark, root, {SILVER: merged}, notes={MERGED_THROUGH: label})
+    dedup_first_wins(rows, list(order)).write.parquet(f"{root}/{PARTS}/{label}/{storage.new_run_id()}")
     return True
 
 
-def read_silver(spark: SparkSession, root: str) -> DataFrame:
-    return storage.read_table(spark, root, SILVER)
+def read_silver(spark: SparkSession, root: str, order: Sequence[str] = ("record_id",)) -> DataFrame:
+    """The silver table under ``root``: the first row of every non-empty key
+    over all parts, and every keyless row (once, if batches repeat it)."""
+    return dedup_first_wins(spark.read.parquet(*merged_parts(spark, root).values()), list(order))
 
 
 def day_labels(records: DataFrame, time_col: str = "received_at") -> list[str]:
@@ -67,15 +54,20 @@ def day_labels(records: DataFrame, time_col: str = "received_at") -> list[str]:
 DAY = "_day"
 
 
-def stage_by_day(spark: SparkSession, records: DataFrame, path: str, time_col: str = "received_at") -> list[str]:
+def stage_by_day(
+    spark: SparkSession, records: DataFrame, path: str, time_col: str = "received_at", merged: Sequence[str] = ()
+) -> list[str]:
     """Write ``records`` once into ``path`` partitioned by the UTC day of
-    ``time_col`` and return the days written (ISO dates), oldest first.  The
-    days come from the folder names, so no query runs for them."""
-    day = F.date_format(F.to_date(F.col(time_col)), "yyyy-MM-dd")
-    records.filter(F.col(time_col).isNotNull()).withColumn(DAY, day).write.partitionBy(DAY).parquet(path)
-    fs, _ = storage._fs(spark, path)
-    found = fs.globStatus(spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{path}/{DAY}=*")) or []
-    return sorted(st.getPath().getName().split("=", 1)[1] for st in found)
+    ``time_col``, without the days already ``merged``, and return the days
+    written (ISO dates), oldest first.  The days come from the folder names, so
+    no query runs for them.  A record without a time fails the job."""
+    day = F.coalesce(
+        F.date_format(F.to_date(F.col(time_col)), "yyyy-MM-dd"), F.raise_error(F.lit(f"record without {time_col}"))
+    )
+    staged = records.withColumn(DAY, day)
+    staged.filter(~F.col(DAY).isin(list(merged))).write.partitionBy(DAY).parquet(path)
+    fs, pattern = storage._fs(spark, f"{path}/{DAY}=*")
+    return sorted(st.getPath().getName().split("=", 1)[1] for st in fs.globStatus(pattern) or [])
 
 
 def merge_daily(
@@ -88,16 +80,11 @@ def merge_daily(
 ) -> list[str]:
     """Merge ``records`` one UTC day of ``time_col`` at a time, oldest first,
     into the silver table under ``root``; ``to_rows`` turns a day's records
-    into silver rows with the order columns.  Days already merged are
-    skipped.  Returns the days merged by this call.
-
-    The records are first staged once, partitioned by day, so each day reads
-    only its own folder: the input is scanned once however many days it
-    spans, and each merge costs one day plus the stored silver."""
+    into silver rows with the order columns.  Days already merged are neither
+    staged nor merged again.  Returns the days merged by this call."""
     staged = f"{root}/_staged/{storage.new_run_id()}"
-    merged = []
-    for label in stage_by_day(spark, records, staged, time_col):
-        day = spark.read.option("basePath", staged).parquet(f"{staged}/{DAY}={label}").drop(DAY)
-        if merge_into_silver(spark, root, to_rows(day), order, label):
-            merged.append(label)
-    return merged
+    days = stage_by_day(spark, records, staged, time_col, list(merged_parts(spark, root)))
+    for label in days:
+        day = spark.read.schema(records.schema).parquet(f"{staged}/{DAY}={label}")
+        merge_into_silver(spark, root, to_rows(day), order, label)
+    return days

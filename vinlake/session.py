@@ -35,9 +35,9 @@ def new_work_dir(spark: SparkSession, purpose: str) -> str:
 
 
 def spread(df: DataFrame) -> DataFrame:
-    """``df`` spread round-robin over the cluster's cores when its scan has
-    fewer partitions than cores (one large row group or a few gzip files),
-    so the per-line parsing runs in parallel; unchanged otherwise, which is
-    the normal case on a large input."""
+    """``df`` spread round-robin over the cluster's cores when its scan would
+    leave three of four idle (one large row group or a few gzip files), so the
+    per-line parsing runs in parallel; unchanged otherwise, which is the normal
+    case on a large input."""
     cores = df.sparkSession.sparkContext.defaultParallelism
-    return df.repartition(cores) if df.rdd.getNumPartitions() < cores else df
+    return df.repartition(cores) if df.rdd.getNumPartitions() * 4 <= cores else df

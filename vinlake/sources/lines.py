@@ -7,7 +7,7 @@ per gzip file, since gzip cannot be split) and the parse is a narrow map.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from vinlake.functions.json import is_strict_json, read_response, record_texts
@@ -15,21 +15,33 @@ from vinlake.functions.text import strip_unicode
 
 
 def read_jsonl_files(spark: SparkSession, paths: str | list[str]) -> DataFrame:
-    """Read JSON Lines files (gzipped or plain, globs allowed) as
-    (file_name, file_block, line_pos, line).
+    """Read JSON Lines files (gzipped or plain, globs allowed) as (line_id,
+    file_name, line_no, line), what the bronze layer takes.
 
-    ``(file_name, file_block, line_pos)`` orders lines by file, then by their
-    place in the file; a missing path fails the job.  Gzip files are read whole
-    by one task each, so many files give many tasks.
+    ``line_no`` counts a file's lines from 1; ``line_id`` orders lines by file
+    name, then line.  A missing path fails the job.  Gzip files are read whole
+    by one task each, so many files give many tasks; a first pass over the
+    files counts the lines of each block.
     """
-    paths = [paths] if isinstance(paths, str) else list(paths)
-    df = spark.read.text(paths).select(
+    raw = spark.read.text([paths] if isinstance(paths, str) else list(paths)).select(
         F.col("_metadata.file_path").alias("file_name"),
-        F.col("_metadata.file_block_start").alias("file_block"),
-        F.monotonically_increasing_id().alias("line_pos"),
+        F.col("_metadata.file_block_start").alias("block"),
+        F.monotonically_increasing_id().alias("id"),
         F.col("value").alias("line"),
     )
-    return df
+    # One row per block of a file: where its lines begin, and the file's place by name.
+    blocks = raw.groupBy("file_name", "block").agg(F.min("id").alias("first_id"), F.count(F.lit(1)).alias("n"))
+    in_file = Window.partitionBy("file_name").orderBy("block")
+    blocks = blocks.select(
+        "file_name",
+        "block",
+        (F.sum("n").over(in_file) - F.col("n") - F.col("first_id") + 1).alias("shift"),
+        F.dense_rank().over(Window.orderBy("file_name")).cast("bigint").alias("file_no"),
+    )
+    line_no = F.col("id") + F.col("shift")
+    return raw.join(blocks, ["file_name", "block"]).select(
+        (F.shiftleft("file_no", 36) + line_no).alias("line_id"), "file_name", line_no.alias("line_no"), "line"
+    )
 
 
 def classify_lines(lines: DataFrame, line_col: str = "line") -> DataFrame:

@@ -3,15 +3,17 @@
 Lines arrive as files in a landing folder (any order, late ones included).
 Bronze records and quarantined lines are appended to file sinks, which with a
 checkpoint write each micro-batch exactly once.  Silver is kept current by key
-with ``foreachBatch``: each micro-batch's silver rows are merged into the
-stored silver table (``plans.merge``), labelled by batch id, so a batch
-replayed after a crash is skipped and a key's earliest record wins even when
-it arrives last.  The top models mart is recomputed from the stored silver
+with ``foreachBatch``: each micro-batch's silver rows are appended to the
+stored silver table (``plans.merge``), labelled by checkpoint and batch id, so a
+batch replayed after a crash is skipped, a stream with a new checkpoint loses
+nothing, and a key's earliest record wins even when it arrives last.  The top models mart is recomputed from the stored silver
 after each merge.
 """
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
@@ -60,9 +62,9 @@ def start_rejected_lines(
     return _start(rejected_lines(lines), sink, checkpoint, available_now)
 
 
-def batch_label(batch_id: int) -> str:
-    """Sortable label of a micro-batch."""
-    return f"batch-{batch_id:020d}"
+def batch_label(checkpoint: str, batch_id: int) -> str:
+    """Label of a micro-batch; batch ids count from 0 in every checkpoint."""
+    return f"{hashlib.sha256(checkpoint.encode()).hexdigest()[:16]}-{batch_id:020d}"
 
 
 def start_silver_ingest(
@@ -80,7 +82,7 @@ def start_silver_ingest(
     session.prepare(spark)
 
     def merge_batch(batch: DataFrame, batch_id: int) -> None:
-        label = batch_label(batch_id)
+        label = batch_label(checkpoint, batch_id)
         rows, _ = layers.silver_from_bronze(bronze_records(batch.select("line_id", "line")))
         rejected_lines(batch).write.mode("overwrite").parquet(f"{root}/malformed/{label}")
         merge.merge_into_silver(spark, f"{root}/silver", rows, BRONZE_ORDER, label)
@@ -94,12 +96,12 @@ def start_silver_ingest(
 
 def publish_top_models(spark: SparkSession, root: str) -> None:
     """Recompute the top models from the stored silver and publish them."""
-    vehicles = rename_columns(merge.read_silver(spark, f"{root}/silver").select(*settings.SILVER_COLUMNS))
+    vehicles = rename_columns(merge.read_silver(spark, f"{root}/silver", BRONZE_ORDER).select(*settings.SILVER_COLUMNS))
     storage.publish(spark, f"{root}/gold", {"top_vehicle_models": marts.top_vehicle_models(vehicles)})
 
 
 def current_silver(spark: SparkSession, root: str) -> DataFrame:
-    return merge.read_silver(spark, f"{root}/silver").select(*settings.SILVER_COLUMNS)
+    return merge.read_silver(spark, f"{root}/silver", BRONZE_ORDER).select(*settings.SILVER_COLUMNS)
 
 
 def current_top_models(spark: SparkSession, root: str) -> DataFrame:
