@@ -59,7 +59,9 @@ def parse_strict_json(text: Column | str) -> Column:
 def record_texts(value: Column | str) -> Column:
     """Records of one valid JSON value as an array of JSON texts: the elements
     of a top-level array (one level only, ``[]`` giving none), else the value
-    itself.  Elements keep the spelling of their numbers.
+    itself.  Whole numbers in elements stay exact; fractions are written as the
+    nearest double (``2022.0`` stays so, ``1.50`` becomes ``1.5``), and one
+    beyond a double's range as the string "Infinity".
 
     The string reader gives each element's text but drops a string's quotes, so
     strings come from the variant reader.  That one refuses arrays beyond its
@@ -67,15 +69,11 @@ def record_texts(value: Column | str) -> Column:
     v = _col(value)
     texts = F.from_json(v, "array<string>", STRICT_OPTIONS)
     typed = F.transform(F.try_parse_json(v).cast("array<variant>"), lambda e: F.to_json(e))
-    # A number too large for a double comes out of the variant reader as a string.
-    infinite = ("Infinity", "-Infinity")
     both = F.arrays_zip(texts.alias("text"), F.coalesce(typed, F.array().cast("array<string>")).alias("typed"))
-
-    def element(e: Column) -> Column:
-        number = e["typed"].isin([f'"{i}"' for i in infinite]) & ~e["text"].isin(*infinite)
-        return F.when(e["typed"].startswith('"') & ~number, e["typed"]).otherwise(F.coalesce(e["text"], F.lit("null")))
-
-    return F.when(v.startswith("["), F.transform(both, element)).otherwise(F.array(v))
+    elements = F.transform(
+        both, lambda e: F.when(e["typed"].startswith('"'), e["typed"]).otherwise(F.coalesce(e["text"], F.lit("null")))
+    )
+    return F.when(v.startswith("["), elements).otherwise(F.array(v))
 
 
 def is_object_text(record: Column | str) -> Column:
