@@ -106,7 +106,7 @@ def write_token_files(docs: DataFrame, path: str, tokenizer: str, end_id: int =
 
     def encode(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder, shard, before = WordTokenizer(definition), TaskContext.get().partitionId(), 0
-        for rows in text_slices(batches):
+        for rows in text_slices(batches, limit=16 << 20):  # the more text, the fewer words to encode twice
             flat, counts = encoder.encode(rows.column("text"))
             flat, counts = np.insert(flat, np.cumsum(counts), end_id).astype(np.uint64), counts + 1
             words, first, _, blocks = pack_ids(flat, counts)  # a tokenizer's ids are short: none is kept apart
@@ -146,12 +146,13 @@ def read_token_files(spark: SparkSession, path: str) -> DataFrame:
             first = numbers(rows.column("blocks"), "<u4").astype(np.int64) + np.repeat(np.cumsum(word_counts) - word_counts, blocks)
             ids = unpack_ids(numbers(rows.column("words"), "<u8"), first, length, np.zeros(0, np.uint64))
             yield pa.RecordBatch.from_arrays(
-                [rows.column("shard"), rows.column("doc_id"), rows.column("shard_start"), rows.column("n_tokens"), as_binary(ids.astype("<u4"), counts)],
-                names=["shard", "doc_id", "shard_start", "n_tokens", "ids"],
+                [rows.column("doc_id"), rows.column("start"), rows.column("n_tokens"), as_binary(ids.astype("<u4"), counts)],
+                names=["doc_id", "start", "n_tokens", "ids"],
             )
 
     files = spark.read.parquet(path)
     shards = files.groupBy("shard").agg(F.sum("n_tokens").alias("n"))  # a row for each written partition
     before = shards.select("shard", (F.sum("n").over(Window.orderBy("shard")) - F.col("n")).alias("before"))
-    ids = files.mapInArrow(decode, "shard int, doc_id long, shard_start long, n_tokens long, ids binary")
-    return ids.join(before, "shard").select("doc_id", (F.col("before") + F.col("shard_start")).alias("start"), "n_tokens", "ids")
+    start = (F.col("before") + F.col("shard_start")).alias("start")
+    placed = files.join(F.broadcast(before), "shard").select("doc_id", start, "n_tokens", "words", "blocks")
+    return placed.mapInArrow(decode, "doc_id long, start long, n_tokens long, ids binary")
