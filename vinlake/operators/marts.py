@@ -3,8 +3,8 @@ top-k, the lookup join, segment exclusions, shares, ranks and ids.
 
 Distinct counts are exact ``count(DISTINCT sent_vin)`` aggregates, which Spark
 plans as a partial aggregate on (group, key) before the shuffle, so hot keys
-and repeated rows collapse map-side.  The lookup is a small dimension joined by
-broadcast only after its size is checked.  Ranks, ids and shares are windows
+and repeated rows collapse map-side.  Spark chooses the lookup's join by its
+size.  Ranks, ids and shares are windows
 over already aggregated marts, whose size is bounded by k or by the lookup.
 """
 
@@ -20,8 +20,6 @@ from vinlake import settings
 from vinlake.operators.typed import load_time_column
 
 KEY = "sent_vin"
-# Largest lookup, in rows, that is broadcast to the join; a larger one is
-# joined by shuffle.
 
 
 def filter_valid_vin(df: DataFrame, key_col: str = KEY) -> DataFrame:

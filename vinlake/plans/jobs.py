@@ -10,6 +10,7 @@ fresh sub-folder, then return what they read back from storage.
 from __future__ import annotations
 
 import datetime as dt
+import logging
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,6 +21,7 @@ from vinlake.operators import marts, quality, silver, typed
 from vinlake.plans import layers, merge, storage
 from vinlake.sources import files, lines as src
 
+log = logging.getLogger(__name__)
 SILVER_SCHEMA = ", ".join(f"{c} string" for c in settings.SILVER_COLUMNS)
 
 
@@ -251,7 +253,10 @@ def gold_body_class_mart(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def gold_layer(spark: SparkSession, folder: str) -> DataFrame:
-    _, top, body = _gold(spark, folder)
+    """Publish both marts, log the leading models as stored, return all rows."""
+    root, top, body = _gold(spark, folder)
+    for row in layers.preview_top_models(spark, root).collect():
+        log.info("%s %s %s: %s vehicles", row["model_year"], row["make"], row["model"], row["vehicle_count"])
     return layers.gold_rows(top, body)
 
 
@@ -360,7 +365,7 @@ def refresh_tables(spark: SparkSession, folder: str) -> DataFrame:
     root = session.new_work_dir(spark, "refresh")
     run = storage.publish(
         spark, root,
-        {"vehicles": _vehicles(spark, folder), "lookup": typed.normalize_lookup(_lookup(spark, folder))},
+        {"vehicles": _vehicles(spark, folder), "lookup": layers.checked_lookup(_lookup(spark, folder))},
     )
     return quality.layer_row_counts(
         {n: storage.read_table(spark, root, n, run) for n in ("vehicles", "lookup")}

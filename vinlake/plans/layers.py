@@ -89,11 +89,16 @@ def silver_layer(spark: SparkSession, bronze: DataFrame, root: str) -> DataFrame
     return storage.read_table(spark, root, "silver", run)
 
 
+def checked_lookup(raw_lookup: DataFrame) -> DataFrame:
+    """The typed lookup; text over its column's limit fails the job."""
+    return enforce_column_limits(normalize_lookup(raw_lookup), settings.LOOKUP_TEXT_LIMITS)
+
+
 def typed_layer(spark: SparkSession, silver: DataFrame, raw_lookup: DataFrame, root: str) -> tuple[DataFrame, DataFrame]:
     """Publish vehicles and the typed lookup together; length and 32-bit
     violations fail the write before anything is published."""
     vehicles = enforce_column_limits(rename_columns(silver))
-    lookup = normalize_lookup(raw_lookup)
+    lookup = checked_lookup(raw_lookup)
     run = storage.publish(spark, root, {"vehicles": vehicles, "lookup": lookup})
     return storage.read_table(spark, root, "vehicles", run), storage.read_table(spark, root, "lookup", run)
 

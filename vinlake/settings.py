@@ -67,6 +67,14 @@ TEXT_LIMITS: dict[str, int] = {
     "ncsa_model": 100,
 }
 
+# The same for the lookup's text columns.
+LOOKUP_TEXT_LIMITS: dict[str, int] = {
+    "vehicle_type": 100,
+    "body_class": 100,
+    "lx_bodyclass_lvl1": 50,
+    "lx_bodyclass_lvl2": 50,
+}
+
 # Raw lookup CSV header -> typed lookup column.
 LOOKUP_HEADER: dict[str, str] = {
     "Vehicle_Type_ID": "vehicle_type_id",
