@@ -45,24 +45,22 @@ def pack_ids(ids: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarra
     bits[row[wide], column[wide]] = 61  # fits no selector
 
     choice = np.full((len(length), BLOCK), ESCAPE, np.int8)
+    widest, reach = bits, 1
     for s in reversed(range(len(PER_WORD))):
-        widest, reach = bits, 1
         while reach < PER_WORD[s]:  # the largest of the next PER_WORD[s] widths
             step = min(reach, PER_WORD[s] - reach)
             widest = np.maximum(widest[:, :-step], widest[:, step:])
             reach += step
         choice[widest[:, :BLOCK] <= BITS[s]] = s
     taken = np.append(PER_WORD, [1, 1])
-    at, live, steps = np.zeros(len(length), np.int64), np.arange(len(length)), []
+    begins = np.zeros(choice.shape, bool)  # of words
+    at, live = np.zeros(len(length), np.int64), np.arange(len(length))
     while len(live):
-        steps.append((live, at[live], choice[live, at[live]]))
-        at[live] += taken[steps[-1][2]]
+        begins[live, at[live]] = True
+        at[live] += taken[choice[live, at[live]]]
         live = live[at[live] < length[live]]
-    if not steps:
-        return np.zeros(0, np.uint64), np.zeros(0, np.int64), apart, blocks
-    block, start, selector = (np.concatenate(x) for x in zip(*steps, strict=True))
-    order = np.lexsort((start, block))
-    block, start, selector = block[order], start[order], selector[order]
+    block, start = np.nonzero(begins)
+    selector = choice[begins]
     words = selector.astype(np.uint64) << np.uint64(60)
     for s in np.unique(selector):
         mine = np.flatnonzero(selector == s)
@@ -77,7 +75,7 @@ def unpack_ids(words: np.ndarray, first: np.ndarray, length: np.ndarray, apart:
     selector = (words >> np.uint64(60)).astype(np.int64)
     taken = np.append(PER_WORD, [1, 1])[selector]
     before = np.cumsum(taken) - taken
-    block = np.searchsorted(first, np.arange(len(words)), side="right") - 1
+    block = np.repeat(np.arange(len(first)), np.diff(np.append(first, len(words))))
     start = before - before[first][block] if len(words) else before  # place in its block
     begins = np.cumsum(length) - length
     ids = np.zeros(int(length.sum()), np.uint64)
