@@ -30,14 +30,14 @@ def keep_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one document of each text, white space aside."""
-    rows = with_row_key(docs, ROW)
+    rows = stored(with_row_key(docs, ROW), "numbered-documents")
     kept = exact_duplicates(rows, row_key=ROW).where("kept")
     return rows.join(kept.select(F.col("row_key").alias(ROW)), ROW, "left_semi").select(docs.columns)
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one document of each class of similar texts."""
-    rows = with_row_key(docs, ROW)
+    rows = stored(with_row_key(docs, ROW), "numbered-documents")
     kept = near_duplicates(rows, row_key=ROW).where("kept")
     return rows.join(kept.select(F.col("row_key").alias(ROW)), ROW, "left_semi").select(docs.columns)
 

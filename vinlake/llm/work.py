@@ -51,8 +51,8 @@ def remove(spark: SparkSession, path: str) -> None:
 
 def with_row_key(df: DataFrame, key: str) -> DataFrame:
     """``df`` with a number for each row, so that repeated rows stay apart.  The
-    numbers are the same at each reading of a stored table; store the result of
-    anything else before reading it twice."""
+    numbers follow the splits of the input, which change with the number of live
+    cores; store the result before reading it twice."""
     return df.withColumn(key, F.monotonically_increasing_id())
 
 
