@@ -4,12 +4,13 @@ Documents longer than a sequence are cut; the pieces' lengths are counted, and
 the counts (at most one per possible length) are packed by bin completion: the
 largest piece left is put with each undominated set of pieces that fill its
 sequence, least waste first, and branches that cannot beat the best packing
-found so far are dropped.  A filling is used as often as the counts allow, so
-the search depends on the number of different lengths, not on the documents.
+found so far are dropped.  A filling is first used as often as the counts allow,
+so the search depends on the number of different lengths, not on the documents.
 """
 
 from __future__ import annotations
 
+from bisect import bisect_right
 from collections.abc import Iterable, Iterator
 from pathlib import Path
 
@@ -25,7 +26,7 @@ from vinlake.llm.work import ranges, stored, text_slices, with_row_key
 
 SEQUENCE = 2048
 LANES = 128  # pieces of one length are numbered in so many separate groups
-SEARCH_STEPS = 2_500
+SEARCH_STEPS = 20_000
 
 Filling = tuple[int, list[int]]  # how many sequences, and the lengths in each
 
@@ -77,65 +78,127 @@ def largest_first(counts: np.ndarray, room: int) -> list[int]:
     return filling
 
 
-def completions(counts: np.ndarray, room: int, most: int = 4) -> list[list[int]]:
-    """Sets of pieces for ``room``: first one piece of exactly this length,
-    which no other set can beat; else full sets of two and three pieces, large
-    ones first, and the set that best fit finds."""
+def spread_up(sums: int, by: int) -> int:
+    """The set ``sums`` (bit n for a member n) with up to ``by`` added to each."""
+    reach = 0
+    while reach < by:
+        step = min(reach + 1, by - reach)
+        sums |= sums << step
+        reach += step
+    return sums
+
+
+def completions(counts: list[int], room: int, waste: int) -> Iterator[list[int] | None]:
+    """Every undominated set of pieces for ``room`` that leaves at most ``waste``
+    of it empty, fullest sets first; None wherever a branch was given up.
+
+    A set is dominated if a piece outside could take the place of some of its
+    pieces, or of none, that are together no longer: what it replaces would fit
+    where that piece lies.  Sums of lengths are kept as the bits of a number.
+    """
     if room == 0 or counts[room]:
-        return [[room] if room else []]
-    present, out = counts > 0, []
-
-    def pairs(left: int) -> np.ndarray:
-        a = np.arange((left + 1) // 2, left)
-        ok = present[a] & present[left - a]
-        if left % 2 == 0 and len(a):
-            ok[0] = counts[left // 2] > 1
-        return a[ok]
-
-    out += [[int(a), room - int(a)] for a in pairs(room)[::-1][:most]]
-    if len(out) < most:
-        for b in np.flatnonzero(present[:room])[::-1][: 4 * most]:
-            for a in pairs(room - int(b))[::-1][:1]:
-                three = [int(b), int(a), room - int(b) - int(a)]
-                if all(counts[n] >= three.count(n) for n in three):
-                    out.append(three)
-            if len(out) >= most:
-                break
-    best = largest_first(counts, room)
-    return out if best in out else [*out, best]
+        yield [room] if room else []
+        return
+    lengths = [n for n in range(1, room) if counts[n]]
+    for n in reversed(lengths):  # nothing dominates two pieces of exactly this length
+        if 2 * n >= room and counts[room - n] > (2 * n == room):
+            yield [n, room - n]
+    every = (1 << (room + 1)) - 1
+    reach = [1]  # reach[i]: the sums that the i shortest lengths can make
+    for n in lengths:
+        sums, copies, part = reach[-1], min(counts[n], room // n), 1
+        while copies:
+            part = min(part, copies)
+            sums |= sums << (part * n) & every
+            copies -= part
+            part *= 2
+        reach.append(sums)
+
+    def sets(target: int, below: int, chosen: list[int], one: int, more: int, outside: int, empty: int) -> Iterator[list[int] | None]:
+        """Sets that add lengths before ``below`` to ``chosen``, whose single
+        pieces are ``one`` and whose sums of several are ``more``."""
+        if not target:
+            yield None if outside & ((2 << empty) - 2) else chosen
+            return
+        for i in range(min(below, bisect_right(lengths, target)) - 1, -1, -1):
+            if not reach[i + 1] >> target & 1:
+                return
+            n = lengths[i]
+            for copies in range(min(counts[n], target // n), 0, -1):
+                if not reach[i] >> (target - copies * n) & 1:
+                    continue
+                single, several = one, more
+                for _ in range(copies):
+                    several |= (single | several) << n
+                    single |= 1 << n
+                left = outside if copies < counts[n] else outside & ~(1 << n)
+                longer = spread_up(several, empty) | (spread_up(single, empty - 1) << 1 if empty else 0)
+                if left & longer:
+                    yield None
+                else:
+                    yield from sets(target - copies * n, i, [*chosen, *[n] * copies], single, several, left, empty)
+
+    outside = sum(1 << n for n in lengths)
+    for empty in range(min(waste, room) + 1):
+        if reach[-1] >> (room - empty) & 1:
+            found = sets(room - empty, len(lengths), [], 0, 0, outside, empty)
+            yield from (None if chosen and not empty and len(chosen) == 2 else chosen for chosen in found)
+
+
+def branches(left: np.ndarray, size: int, waste: int) -> Iterator[Filling | None]:
+    """Fillings around the largest piece left that waste at most ``waste``: each
+    as often as the counts allow, then each less often."""
+    largest = int(np.flatnonzero(left)[-1])
+    room = size - largest
+    counts = left[: room + 1].tolist()
+    if largest <= room:
+        counts[largest] -= 1
+    counts += [0] * (room + 1 - len(counts))
+    for fewer in (False, True):
+        for option in completions(counts, room, waste):
+            if option is None:
+                yield None
+                continue
+            whole = [largest, *option]
+            times = min(int(left[n]) // whole.count(n) for n in set(whole))
+            if empty := size - sum(whole):
+                times = min(times, waste // empty)
+            yield from ((n, whole) for n in (range(times - 1, 0, -1) if fewer else [times]))
 
 
 def complete_bins(counts: np.ndarray, size: int, steps: int = SEARCH_STEPS) -> list[Filling]:
     """Fillings for ``counts[n]`` pieces of length ``n``, in as few sequences as
     found within ``steps``.  Depth first, with best fit as the first incumbent."""
-    total = int(counts @ np.arange(len(counts)))
+    lengths = np.arange(len(counts))
+    total = int(counts @ lengths)
     least = -(-total // size)
     incumbent = best_fit(counts, size)
     fewest = sum(times for times, _ in incumbent)
+    if fewest == least:
+        return incumbent
     path: list[Filling] = []
-    branches = [(counts.copy(), 0, 0, None)]  # counts left, sequences used, depth, filling that led here
-    while branches and fewest > least and steps > 0:
-        left, used, depth, filling = branches.pop()
+    open_nodes = [(counts, 0, branches(counts, size, (fewest - 1) * size - total))]  # counts left, sequences used, what to try
+    while open_nodes and fewest > least and steps > 0:
+        left, used, options = open_nodes[-1]
+        del path[len(open_nodes) - 1 :]
         steps -= 1
-        del path[max(0, depth - 1) :]
-        if filling:
-            path.append(filling)
-        rest = int(left @ np.arange(len(left)))
-        if used + -(-rest // size) >= fewest:  # the waste so far is too large
+        filling = next(options, ())
+        if filling == ():
+            open_nodes.pop()
+        if not filling:
             continue
-        if not rest:
-            fewest, incumbent = used, list(path)
+        times, whole = filling
+        after = left.copy()
+        np.subtract.at(after, whole, times)
+        rest, used = int(after @ lengths), used + times
+        waste = (fewest - 1 - used) * size - rest
+        if waste < 0:  # too much is empty so far
             continue
-        largest = int(np.flatnonzero(left)[-1])
-        left[largest] -= 1
-        options = completions(left, size - largest)
-        left[largest] += 1
-        for option in reversed(options):
-            whole = [largest, *option]
-            times = int(min(left[n] // whole.count(n) for n in set(whole)))
-            after = left.copy()
-            np.subtract.at(after, whole, times)
-            branches.append((after, used + times, depth + 1, (times, whole)))
+        path.append(filling)
+        if rest:
+            open_nodes.append((after, used, branches(after, size, waste)))
+        else:
+            fewest, incumbent = used, list(path)
     return incumbent
 
 
