@@ -8,6 +8,7 @@ import re
 import zlib
 from collections import Counter
 
+import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
@@ -17,7 +18,7 @@ from vinlake.llm.language_id import identify, train
 from vinlake.llm.language_model import count_words, score_documents
 from vinlake.llm.near_dedup import near_duplicates
 from vinlake.llm.packing import pack, token_pieces
-from vinlake.llm.suffix_dedup import remove_repeats
+from vinlake.llm.suffix_dedup import LENGTH, remove_repeats, segments
 from vinlake.llm.token_files import read_token_files, write_token_files
 from vinlake.session import new_work_dir
 
@@ -124,6 +125,16 @@ def test_remove_repeats(docs, rows, nothing):
     assert remove_repeats(nothing).count() == 0
 
 
+def test_different_segments_have_different_hashes():
+    rng, hashes = np.random.default_rng(7), []
+    for _ in range(40):  # 200,000 texts of one string each
+        data = rng.integers(97, 123, 5000 * LENGTH).astype(np.uint8)
+        text, *_, content = segments(data, np.arange(5001) * LENGTH)
+        assert len(text) == 5000
+        hashes.append(content)
+    assert len(np.unique(np.concatenate(hashes))) == 200_000
+
+
 def test_languages(docs, rows, nothing):
     found = identify(docs, train(docs.where("doc_id < 40"))).collect()
     assert len(found) == len(rows)
