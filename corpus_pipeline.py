@@ -20,11 +20,19 @@ from vinlake.llm.suffix_dedup import remove_repeats
 from vinlake.llm.work import stored, with_row_key
 
 ROW = "_document_row"
+# Of a text's n-grams, in its language.  Labelled documents have 0.24 at least, even
+# short ones that are mostly digits; text in other scripts has 0.05 or so.
+LEAST_SHARE = 0.1
 
 
 def keep_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents without a language: null ones and those without a letter."""
-    known = identify(docs, train(docs)).where(F.col("lang_pred") != UNDETERMINED)
+    """Drop documents without a language: null ones, those without a letter and
+    those unlike every language that the labelled documents are in.  Without
+    labels there is nothing to compare with, and all texts with letters stay."""
+    model = train(docs)
+    if not model.slots.any():
+        return docs.where(F.col("text").rlike(r"\p{L}"))
+    known = identify(docs, model, least=LEAST_SHARE).where(F.col("lang_pred") != UNDETERMINED)
     return known.select(docs.columns)
 
 

@@ -22,3 +22,15 @@ def test_copies_go_when_the_input_is_split_anew(spark, stage):
     finally:
         spark.conf.unset(CORE_COUNT)
     assert sorted(found) == sorted(set(texts))
+
+
+def test_languages_stage(spark):
+    english = [f"the weather on day {i} was fine and the people went out to the river" for i in range(20)]
+    greek = "Η γρήγορη αλεπού πηδάει πάνω από το τεμπέλικο σκυλί"
+    schema = "doc_id long, text string, lang string"
+    texts = [*english, greek, "12 34", None]
+    kept = lambda labels: {
+        r["text"] for r in corpus_pipeline.keep_languages(spark, spark.createDataFrame(list(zip(range(23), texts, labels, strict=True)), schema), "").collect()
+    }
+    assert kept(["en"] * 20 + [None] * 3) == set(english)
+    assert kept([None] * 23) == {*english, greek}

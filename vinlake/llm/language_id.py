@@ -108,12 +108,13 @@ def shares(model: LanguageFilter, texts: pa.Array) -> np.ndarray:
     return np.clip((raw - model.wrong) / np.maximum(1 - model.wrong, 1e-9), 0, 1)
 
 
-def identify(docs: DataFrame, model: LanguageFilter, text: str = "text") -> DataFrame:
+def identify(docs: DataFrame, model: LanguageFilter, text: str = "text", least: float = 0.0) -> DataFrame:
     """``docs`` with ``lang_pred`` and ``score`` (replacing such columns).
 
     ``lang_pred`` is a learned language, or ``und`` for null, for text without
-    any letter and where nothing was learned; ``score`` is the winner's part of
-    all languages' shares, 0 to 1.  Of equal languages the first by name wins.
+    any letter, where nothing was learned and where less than ``least`` of the
+    text's n-grams belong to the winner; ``score`` is the winner's part of all
+    languages' shares, 0 to 1.  Of equal languages the first by name wins.
     """
     shared = docs.sparkSession.sparkContext.broadcast(tuple(model))  # of fixed size
     out = docs.drop("lang_pred", "score").withColumn("_letter", F.coalesce(F.col(text).rlike(r"\p{L}"), F.lit(False)))
@@ -132,6 +133,7 @@ def identify(docs: DataFrame, model: LanguageFilter, text: str = "text") -> Data
                     continue
                 share = shares(model, piece.column(piece.schema.get_field_index(text)))
                 top = share.argmax(axis=1)
+                known = known & (share.max(axis=1) >= least)
                 part = share.max(axis=1) / np.maximum(share.sum(axis=1), 1e-9)
                 best.append(np.where(known, top, len(model.languages)))
                 score.append(np.where(known, part, 0.0))
