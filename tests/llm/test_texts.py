@@ -145,6 +145,14 @@ def test_languages(docs, rows, nothing):
     assert {r["lang_pred"] for r in identify(docs, train(nothing)).collect()} == {"und"}
 
 
+def test_rare_languages_are_learned(spark):
+    rng = random.Random(6)
+    rows = [(made_up_text(rng, "en", 30), "en") for _ in range(2000)] + [(made_up_text(rng, "de", 60), "de") for _ in range(4)]
+    model = train(spark.createDataFrame(rows, "text string, lang string"), rows=40)
+    fresh = spark.createDataFrame([(made_up_text(rng, lang, 40), lang) for lang in ["en", "de"] * 5], "text string, lang string")
+    assert all(r["lang_pred"] == r["lang"] for r in identify(fresh, model).collect())
+
+
 def test_packed_pieces(docs, rows, nothing):
     file = tokenizer_file("word_bpe_49k.json")
     tokenizer = Tokenizer.from_file(file)

@@ -52,15 +52,17 @@ def slot(found: np.ndarray, multiplier: int) -> np.ndarray:
 
 
 def train(docs: DataFrame, text: str = "text", lang: str = "lang", rows: int = TRAINING_ROWS) -> LanguageFilter:
-    """Learn from about ``rows`` of the labelled rows (all, if fewer), taken by
-    a hash of the text.  At most 63 languages; rows without label are left out."""
-    labelled = docs.where(F.col(lang).isNotNull()).select(F.col(text).alias("text"), F.col(lang).alias("lang"))
-    totals = {r["lang"]: r["count"] for r in labelled.groupBy("lang").count().collect()}
+    """Learn from about ``rows`` different labelled texts, equally many of each
+    language (all that it has, if fewer), taken by a hash of the text.  At most
+    63 languages; rows without label are left out."""
+    labelled = docs.where(F.col(lang).isNotNull()).select(F.col(text).alias("text"), F.col(lang).alias("lang"), F.xxhash64(text).alias("hash"))
+    totals = {r["lang"]: r["count"] for r in labelled.select("lang", "hash").distinct().groupBy("lang").count().collect()}
     languages = sorted(totals)
     if len(languages) > 63:
         raise ValueError(f"{len(languages)} languages; one filter holds 63")
-    share = min(1.0, rows / max(1, sum(totals.values())))
-    sample = labelled.where(F.pmod(F.xxhash64("text"), F.lit(1 << 30)) < int(share * (1 << 30)))
+    below = {name: int(min(1.0, rows / len(languages) / n) * (1 << 30)) for name, n in totals.items()}
+    limit = F.element_at(F.create_map(*(F.lit(x) for pair in below.items() for x in pair)), F.col("lang")) if below else F.lit(0)
+    sample = labelled.where(F.pmod("hash", F.lit(1 << 30)) < limit).dropDuplicates(["lang", "hash"])
 
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for piece in text_slices(batches, limit=2 << 20):
