@@ -13,7 +13,7 @@ import pytest
 from tokenizers import Tokenizer
 
 from vinlake.llm.byte_bpe import SPLIT, encode_and_decode, read_ranks
-from vinlake.llm.exact_dedup import exact_duplicates, new_index
+from vinlake.llm.exact_dedup import duplicates_in_batches, exact_duplicates, new_index
 from vinlake.llm.language_id import identify, train
 from vinlake.llm.language_model import count_words, score_documents
 from vinlake.llm.near_dedup import near_duplicates
@@ -96,16 +96,34 @@ def test_near_duplicates(docs, rows, nothing):
             shared = sum((a & b).values())
             if shared and shared >= 0.8 * (sum(a.values()) + sum(b.values()) - shared):
                 label = [label[j] if x == label[i] else x for x in label]
+    members = {}
+    for (i, *_), own in zip(rows, label, strict=True):
+        members.setdefault(own, []).append(i)
+    want = [(i, min(ids, key=lambda x: (x is not None, x))) for ids in members.values() for i in ids]
     found = near_duplicates(docs)
-    sizes = sorted(r["count"] for r in found.groupBy("class_id", "doc_id").count().groupBy("class_id").sum("count").toDF("class_id", "count").collect())
-    by_class = Counter(label)
-    assert found.where("kept").count() == len(by_class)
-    assert sum(sizes) == len(rows)
-    classes = {r["doc_id"]: r["class_id"] for r in found.collect()}
-    assert classes[200] == classes[201] == classes[202] == classes[203] == 200
+    assert found.where("kept").count() == len(members)
+    assert sorted_rows(found.select("doc_id", "class_id").collect()) == sorted_rows(want)
+    assert (203, 200) in want
     assert near_duplicates(nothing).count() == 0
 
 
+def test_many_short_texts_in_one_batch(spark):
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", 30_000)
+    try:
+        texts = spark.range(0, 20_000, 1, 1).selectExpr("id as doc_id", "concat_ws(' ', id, id + 1, id * 7, 'x', id) as text")
+        assert near_duplicates(texts).where("kept").count() == 20_000
+    finally:
+        spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
+
+
+def test_exact_duplicates_in_batches(spark):
+    rows = [(1, "a  b c"), (2, "abc"), (3, "ab c"), (4, "x"), (5, None), (6, "")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    found = duplicates_in_batches([docs.where("length(text) > 4"), docs.where("not coalesce(length(text) > 4, false)")])
+    want = [(1, 1, 3, True), (2, 1, 3, False), (3, 1, 3, False), (4, 4, 1, True), (5, 5, 2, True), (6, 5, 2, False)]
+    assert sorted_rows(found.drop("text_sha256").collect()) == want
+
+
 def test_remove_repeats(docs, rows, nothing):
     texts = [(text or "").encode() for _, text, *_ in rows]
     seen = Counter(t[i : i + 200] for t in texts for i in range(len(t) - 199))
@@ -153,6 +171,16 @@ def test_rare_languages_are_learned(spark):
     assert all(r["lang_pred"] == r["lang"] for r in identify(fresh, model).collect())
 
 
+def test_a_hundred_languages(spark):
+    """Every made-up language has five words of its own."""
+    words = {f"l{i:03}": [f"{i:03}{w}x" for w in ("ka", "lo", "mi", "ne", "pu")] for i in range(100)}
+    text = lambda rng, lang: " ".join(rng.choices(words[lang], k=40))
+    schema, rng = "text string, lang string", random.Random(8)
+    model = train(spark.createDataFrame([(text(rng, lang), lang) for lang in words for _ in range(3)], schema))
+    fresh = spark.createDataFrame([(text(rng, lang), lang) for lang in words], schema)
+    assert all(r["lang_pred"] == r["lang"] for r in identify(fresh, model).collect())
+
+
 def test_packed_pieces(docs, rows, nothing):
     file = tokenizer_file("word_bpe_49k.json")
     tokenizer = Tokenizer.from_file(file)

@@ -29,7 +29,8 @@ UNDETERMINED = "und"
 
 
 class LanguageFilter(NamedTuple):
-    """``slots[s]`` has bit ``i`` set if an n-gram of ``languages[i]`` falls there."""
+    """``slots[s]`` has bit ``i`` set if an n-gram of ``languages[i]`` falls there;
+    a slot has a 64-bit word for every 64 languages."""
 
     languages: list[str]
     slots: np.ndarray
@@ -51,15 +52,18 @@ def slot(found: np.ndarray, multiplier: int) -> np.ndarray:
     return (found * np.uint32(multiplier)) >> np.uint32(32 - SLOT_BITS)
 
 
+def has_language(masks: np.ndarray, i: int) -> np.ndarray:
+    return masks[:, i // 64] >> np.uint64(i % 64) & np.uint64(1)
+
+
 def train(docs: DataFrame, text: str = "text", lang: str = "lang", rows: int = TRAINING_ROWS) -> LanguageFilter:
     """Learn from about ``rows`` different labelled texts, equally many of each
-    language (all that it has, if fewer), taken by a hash of the text.  At most
-    63 languages; rows without label are left out."""
+    language (all that it has, if fewer), taken by a hash of the text.  Rows
+    without label are left out."""
     labelled = docs.where(F.col(lang).isNotNull()).select(F.col(text).alias("text"), F.col(lang).alias("lang"), F.xxhash64(text).alias("hash"))
     totals = {r["lang"]: r["count"] for r in labelled.select("lang", "hash").distinct().groupBy("lang").count().collect()}
     languages = sorted(totals)
-    if len(languages) > 63:
-        raise ValueError(f"{len(languages)} languages; one filter holds 63")
+    words = -(-len(languages) // 64)
     below = {name: int(min(1.0, rows / len(languages) / n) * (1 << 30)) for name, n in totals.items()}
     limit = F.element_at(F.create_map(*(F.lit(x) for pair in below.items() for x in pair)), F.col("lang")) if below else F.lit(0)
     sample = labelled.where(F.pmod("hash", F.lit(1 << 30)) < limit).dropDuplicates(["lang", "hash"])
@@ -81,17 +85,18 @@ def train(docs: DataFrame, text: str = "text", lang: str = "lang", rows: int = T
         "gram",
         f"aggregate(uses, 0D, (s, u) -> s + u.rate) / {max(1, len(languages))} as mean",
         "uses",
-    ).selectExpr("gram", "aggregate(filter(uses, u -> u.rate >= mean), 0L, (s, u) -> s | shiftleft(1L, u.code)) as mask")
+    ).selectExpr("gram", "inline(transform(filter(uses, u -> u.rate >= mean), u -> struct(shiftright(u.code, 6) as word, shiftleft(1L, u.code % 64) as mask)))")
 
     def place(frames: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for f in frames:
             gram = f["gram"].to_numpy().astype(np.uint32)
-            yield pd.DataFrame({"slot": np.concatenate([slot(gram, m) for m in HASHES]).astype(np.int64), "mask": np.tile(f["mask"], len(HASHES))})
+            placed = {"slot": np.concatenate([slot(gram, m) for m in HASHES]).astype(np.int64)}
+            yield pd.DataFrame(placed | {c: np.tile(f[c], len(HASHES)) for c in ("word", "mask")})
 
-    filled = members.mapInPandas(place, "slot long, mask long").groupBy("slot").agg(F.bit_or("mask").alias("mask")).toPandas()
-    slots = np.zeros(1 << SLOT_BITS, np.uint64)  # so many rows at most have come to the driver
-    slots[filled["slot"].to_numpy(np.int64)] = filled["mask"].to_numpy(np.int64).astype(np.uint64)
-    full = np.array([np.mean(slots >> np.uint64(i) & np.uint64(1)) for i in range(len(languages))])
+    filled = members.mapInPandas(place, "slot long, word int, mask long").groupBy("slot", "word").agg(F.bit_or("mask").alias("mask")).toPandas()
+    slots = np.zeros((1 << SLOT_BITS, words), np.uint64)  # so many rows at most have come to the driver
+    slots[filled["slot"].to_numpy(np.int64), filled["word"].to_numpy(np.int64)] = filled["mask"].to_numpy(np.int64).astype(np.uint64)
+    full = np.array([np.mean(has_language(slots, i)) for i in range(len(languages))])
     return LanguageFilter(languages, slots, full ** len(HASHES))
 
 
@@ -104,7 +109,7 @@ def shares(model: LanguageFilter, texts: pa.Array) -> np.ndarray:
         masks &= model.slots[slot(found, m)]
     hits = np.empty((len(texts), len(model.languages)))
     for i in range(len(model.languages)):
-        before = np.append(0, np.cumsum((masks >> np.uint64(i) & np.uint64(1)).astype(np.uint8), dtype=np.int64))
+        before = np.append(0, np.cumsum(has_language(masks, i).astype(np.uint8), dtype=np.int64))
         hits[:, i] = np.diff(before[starts])
     raw = hits / np.diff(starts)[:, None]
     return np.clip((raw - model.wrong) / np.maximum(1 - model.wrong, 1e-9), 0, 1)

@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from vinlake.llm.components import components
-from vinlake.llm.work import as_binary, flat_bytes, intermediate_files, numbered, ranges, stored, text_slices
+from vinlake.llm.work import as_binary, flat_bytes, intermediate_files, numbered, ranges, stored, text_slices, with_row_key
 
 SHINGLE = 5
 SIMILARITY = 0.8
@@ -33,6 +33,7 @@ SLOTS = BANDS * BAND_SLOTS
 CLEARLY_LESS = 0.16  # four standard errors of a similarity of 0.8 seen through the signature
 ROUNDS = ((0, 2), (2, 8), (8, BANDS))
 BLOCK = 4000
+TEXT_BITS = 14  # of a shingle's sort key, for the number of its text in a slice
 WORD = 64
 U = np.uint64
 
@@ -59,7 +60,7 @@ def word_hashes(words: pa.Array) -> np.ndarray:
 
 def shingle_counts(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Text number, hash (50 bits) and count of every distinct shingle, in this
-    order.  Words are cut at ASCII white space and A-Z lower-cased.  A text of
+    order, for up to ``2**TEXT_BITS`` texts.  Words are cut at ASCII white space and A-Z lower-cased.  A text of
     one to four words is one shingle; a text without words has none."""
     lists = pc.ascii_split_whitespace(pc.ascii_lower(texts))
     words = lists.flatten()
@@ -75,9 +76,9 @@ def shingle_counts(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]
     total = np.zeros(len(at), np.uint64)
     for i in range(SHINGLE):
         total = total * U(0x9E3779B97F4A7C15) + np.where(at + i < end, hashes[at + i], U(0))
-    keys = np.sort(text.astype(np.uint64) << U(50) | mix(total) >> U(14))
+    keys = np.sort(text.astype(np.uint64) << U(64 - TEXT_BITS) | mix(total) >> U(TEXT_BITS))
     first = np.flatnonzero(np.append(True, keys[1:] != keys[:-1])) if len(keys) else np.zeros(0, np.int64)
-    return (keys[first] >> U(50)).astype(np.int64), keys[first] & U((1 << 50) - 1), np.diff(np.append(first, len(keys)))
+    return (keys[first] >> U(64 - TEXT_BITS)).astype(np.int64), keys[first] & U((1 << 64 - TEXT_BITS) - 1), np.diff(np.append(first, len(keys)))
 
 
 def signatures(text: np.ndarray, shingle: np.ndarray, count: np.ndarray, texts: int) -> np.ndarray:
@@ -111,12 +112,12 @@ def signatures(text: np.ndarray, shingle: np.ndarray, count: np.ndarray, texts:
 
 
 def sketch(docs: DataFrame, row_key: str | None = None) -> DataFrame:
-    """``row_key``, ``doc_id``, ``content`` (a hash of the multiset), ``bands``,
+    """``id`` (a number for each row), ``row_key``, ``doc_id``, ``content`` (a hash of the multiset), ``bands``,
     ``slots`` (16 bits of each) and ``elements`` (sorted 32-bit hashes of
     shingle and occurrence, so that multisets compare as sets)."""
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rows in text_slices(batches, limit=4 << 20):
+        for rows in text_slices(batches, limit=4 << 20, rows=1 << TEXT_BITS):
             text, shingle, count = shingle_counts(rows.column("text"))
             bits = mix(signatures(text, shingle, count, len(rows)).view(np.uint64))
             bands = np.zeros((len(rows), BANDS), np.uint64) + np.arange(BANDS, dtype=np.uint64)
@@ -131,6 +132,7 @@ def sketch(docs: DataFrame, row_key: str | None = None) -> DataFrame:
             content = mix(sums[ends[1:]] - sums[ends[:-1]] + size.astype(np.uint64))
             yield pa.RecordBatch.from_arrays(
                 [
+                    rows.column("id"),
                     rows.column("row_key"),
                     rows.column("doc_id"),
                     pa.array(content.view(np.int64), mask=size == 0),
@@ -138,10 +140,12 @@ def sketch(docs: DataFrame, row_key: str | None = None) -> DataFrame:
                     as_binary((bits >> U(48)).astype("<u2").ravel(), np.full(len(rows), SLOTS)),
                     as_binary(elements.astype("<u4"), size),
                 ],
-                names=["row_key", "doc_id", "content", "bands", "slots", "elements"],
+                names=["id", "row_key", "doc_id", "content", "bands", "slots", "elements"],
             )
 
-    return numbered(docs, row_key).mapInArrow(run, "row_key long, doc_id long, content long, bands array<long>, slots binary, elements binary")
+    rows = with_row_key(numbered(docs, row_key), "id")
+    key = rows.schema["row_key"].dataType.simpleString()
+    return rows.mapInArrow(run, f"id long, row_key {key}, doc_id long, content long, bands array<long>, slots binary, elements binary")
 
 
 def similarity(a: np.ndarray, b: np.ndarray) -> float:
@@ -185,12 +189,16 @@ def near_duplicates(docs: DataFrame, least: float = SIMILARITY, row_key: str | N
 
 def classes_of(sketched: DataFrame, least: float) -> DataFrame:
     """The same for the rows of ``sketch``."""
-    texts = sketched.where("content is not null").groupBy("content").agg(F.min("row_key").alias("id"))
+    texts = sketched.where("content is not null").groupBy("content").agg(F.min("id").alias("id"))
     texts = stored(texts, "distinct-texts")
-    labels = texts.select("id", F.col("id").alias("component"))
-    single = sketched.join(texts.select(F.col("id").alias("row_key")), "row_key", "left_semi")
+    # Most texts share no band with another, and their elements need not move.
+    banded = sketched.join(texts.select("id"), "id", "left_semi").select("id", F.explode("bands").alias("band"))
+    shared = banded.groupBy("band").agg(F.count("*").alias("n")).where("n > 1").select("band")
+    candidates = stored(banded.join(shared, "band", "left_semi").select("id").distinct(), "candidates")
+    single = stored(sketched.join(candidates, "id", "left_semi").select("id", "bands", "slots", "elements"), "candidate-texts")
+    labels = candidates.withColumn("component", F.col("id"))
     for first, end in ROUNDS:
-        keys = single.select(F.col("row_key").alias("id"), F.explode(F.slice("bands", first + 1, end - first)).alias("band")).join(labels, "id")
+        keys = single.select("id", F.explode(F.slice("bands", first + 1, end - first)).alias("band")).join(labels, "id")
         open_bands = keys.groupBy("band").agg(F.min("component").alias("low"), F.max("component").alias("high"), F.count("*").alias("n")).where("low < high")
         # Of a large band every two blocks meet, so no group exceeds two blocks.
         blocks = F.ceil(F.col("n") / BLOCK).cast("int")
@@ -201,7 +209,7 @@ def classes_of(sketched: DataFrame, least: float) -> DataFrame:
             .select("id", "component", "band", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"),
                     F.when(F.col("own") == F.col("other"), 0).when(F.col("own") < F.col("other"), 1).otherwise(2).alias("side"))
         )
-        rows = members.join(single.select(F.col("row_key").alias("id"), "slots", "elements"), "id")
+        rows = members.join(single.select("id", "slots", "elements"), "id")
         found = stored(rows.groupBy("band", "i", "j").applyInPandas(lambda g: links_within(g, least), "a long, b long"), "near-links")
         ties = found.join(labels.select(F.col("id").alias("a"), F.col("component").alias("ca")), "a").join(
             labels.select(F.col("id").alias("b"), F.col("component").alias("cb")), "b"
@@ -213,10 +221,10 @@ def classes_of(sketched: DataFrame, least: float) -> DataFrame:
             ),
             "near-labels",
         )
-    classes = texts.join(labels, "id").select("content", "component")
-    members = sketched.select("row_key", "doc_id", "content").join(classes, "content", "left")
-    members = stored(members.withColumn("component", F.coalesce("component", "row_key")), "near-members")
-    kept = members.groupBy("component").agg(F.min(F.struct("doc_id", "row_key")).alias("best"))
+    classes = texts.join(labels, "id", "left").select("content", F.coalesce("component", "id").alias("component"))
+    members = sketched.select("id", "row_key", "doc_id", "content").join(classes, "content", "left")
+    members = stored(members.withColumn("component", F.coalesce("component", "id")), "near-members")
+    kept = members.groupBy("component").agg(F.min(F.struct("doc_id", "id")).alias("best"))
     return members.join(kept, "component").select(
-        "row_key", "doc_id", F.col("best.doc_id").alias("class_id"), (F.col("row_key") == F.col("best.row_key")).alias("kept")
+        "row_key", "doc_id", F.col("best.doc_id").alias("class_id"), (F.col("id") == F.col("best.id")).alias("kept")
     )

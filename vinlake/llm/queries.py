@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vinlake.llm.byte_bpe import encode_and_decode
-from vinlake.llm.exact_dedup import exact_duplicates
+from vinlake.llm.exact_dedup import duplicates_in_batches
 from vinlake.llm.language_id import identify, train
 from vinlake.llm.language_model import count_words, score_documents
 from vinlake.llm.near_dedup import near_duplicates
@@ -26,6 +26,7 @@ URL_RULES = [
     ("allow", "com", "/fr/"),
     ("block", "com", "/de/"),
 ]
+LONG_TEXT = 1000  # characters
 
 
 def table(spark: SparkSession, sf_dir: str, name: str) -> DataFrame:
@@ -49,8 +50,13 @@ def url_verdicts(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def exact_copies(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """For every document, the one that stays of all with an equal text."""
-    return exact_duplicates(table(spark, sf_dir, "documents")).drop("row_key")
+    """For every document, the one that stays of all with an equal text.
+
+    Long documents come as a first batch and the rest is compared with their
+    index, so the longest original of a text stays."""
+    docs = table(spark, sf_dir, "documents").select("doc_id", "text")
+    long = F.coalesce(F.char_length("text") >= LONG_TEXT, F.lit(False))
+    return duplicates_in_batches([docs.where(long), docs.where(~long)])
 
 
 def vector_neighbours(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -8,6 +8,7 @@ from contextlib import contextmanager
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -63,11 +64,23 @@ def numbered(docs: DataFrame, row_key: str | None = None) -> DataFrame:
     return docs.select("doc_id", "text", F.col(row_key).alias("row_key"))
 
 
+def with_place(docs: DataFrame, key: str) -> DataFrame:
+    """``docs`` with each row's file and position in it, which stay the same
+    however a scan is split.  Rows that do not come from Parquet files are
+    stored once."""
+    try:
+        place = docs.metadataColumn("_metadata")
+        return docs.withColumn(key, F.struct(place["file_path"].alias("file"), place["row_index"].alias("row")))
+    except AnalysisException:
+        return with_place(stored(docs, "documents"), key)
+
+
 def text_slices(
-    batches: Iterable[pa.RecordBatch], text: str = "text", limit: int = SLICE_BYTES
+    batches: Iterable[pa.RecordBatch], text: str = "text", limit: int = SLICE_BYTES, rows: int = 1 << 30
 ) -> Iterator[pa.RecordBatch]:
     """The same rows in pieces of about ``limit`` bytes of text each (one row
-    at least), with null texts as empty ones.  Bounds a worker's memory."""
+    at least, ``rows`` at most), with null texts as empty ones.  Bounds a
+    worker's memory."""
     for batch in batches:
         column = batch.schema.get_field_index(text)
         filled = pc.fill_null(batch.column(column), "")
@@ -76,7 +89,7 @@ def text_slices(
         start = 0
         while start < len(ends):
             done = ends[start - 1] if start else 0
-            end = max(start + 1, int(np.searchsorted(ends, done + limit, side="right")))
+            end = min(start + rows, max(start + 1, int(np.searchsorted(ends, done + limit, side="right"))))
             yield batch.slice(start, end - start)
             start = end
 
