@@ -8,7 +8,9 @@ Parquet in the cluster's shared folder and reads it back for the next.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vinlake.llm.exact_dedup import exact_duplicates
@@ -17,14 +19,28 @@ from vinlake.llm.near_dedup import near_duplicates
 from vinlake.llm.packing import pack, token_pieces
 from vinlake.llm.queries import tokenizer_file
 from vinlake.llm.suffix_dedup import remove_repeats
-from vinlake.llm.work import stored, with_row_key
+from vinlake.llm.work import intermediate_files, remove, stored, with_place
+from vinlake.session import new_work_dir
 
 ROW = "_document_row"
+OTHERS = "_other_columns"
 # Of a text's n-grams, in its language.  Labelled documents have 0.24 at least, even
 # short ones that are mostly digits; text in other scripts has 0.05 or so.
 LEAST_SHARE = 0.1
 
 
+def set_aside(docs: DataFrame) -> DataFrame:
+    """``doc_id``, ``text`` and all other columns in one, where no operator
+    replaces them."""
+    return docs.select("doc_id", "text", F.struct(*(c for c in docs.columns if c not in ("doc_id", "text"))).alias(OTHERS))
+
+
+def as_before(docs: DataFrame, found: DataFrame, **changed: Column) -> DataFrame:
+    """The columns of ``docs`` from what an operator made of ``set_aside(docs)``."""
+    own = {c: F.col(c if c in ("doc_id", "text") else f"{OTHERS}.`{c}`") for c in docs.columns}
+    return found.select(*((changed.get(c, own[c])).alias(c) for c in docs.columns))
+
+
 def keep_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents without a language: null ones, those without a letter and
     those unlike every language that the labelled documents are in.  Without
@@ -32,31 +48,36 @@ def keep_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
     model = train(docs)
     if not model.slots.any():
         return docs.where(F.col("text").rlike(r"\p{L}"))
-    known = identify(docs, model, least=LEAST_SHARE).where(F.col("lang_pred") != UNDETERMINED)
-    return known.select(docs.columns)
+    known = identify(set_aside(docs), model, least=LEAST_SHARE).where(F.col("lang_pred") != UNDETERMINED)
+    return as_before(docs, known)
+
+
+def kept_rows(docs: DataFrame, find: Callable[..., DataFrame]) -> DataFrame:
+    """The rows that ``find`` keeps.  Only their places in the files of ``docs``
+    are stored, not the documents."""
+    rows = with_place(docs, ROW)
+    with intermediate_files(docs.sparkSession):
+        kept = stored(find(rows, row_key=ROW).where("kept").select(F.col("row_key").alias(ROW)), "kept-rows", keep=True)
+    return rows.join(kept, ROW, "left_semi").select(docs.columns)
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one document of each text, white space aside."""
-    rows = stored(with_row_key(docs, ROW), "numbered-documents")
-    kept = exact_duplicates(rows, row_key=ROW).where("kept")
-    return rows.join(kept.select(F.col("row_key").alias(ROW)), ROW, "left_semi").select(docs.columns)
+    return kept_rows(docs, exact_duplicates)
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one document of each class of similar texts."""
-    rows = stored(with_row_key(docs, ROW), "numbered-documents")
-    kept = near_duplicates(rows, row_key=ROW).where("kept")
-    return rows.join(kept.select(F.col("row_key").alias(ROW)), ROW, "left_semi").select(docs.columns)
+    return kept_rows(docs, near_duplicates)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut long repeated passages out of the texts.  A character of which a cut
     leaves only some bytes goes as well; texts without a cut stay as they are."""
-    cut = remove_repeats(docs)
+    cut = remove_repeats(set_aside(docs))
     rest = F.replace(F.make_valid_utf8(F.col("kept").cast("string")), F.lit("\N{REPLACEMENT CHARACTER}"), F.lit(""))
     text = F.when(F.size("removed") > 0, rest).otherwise(F.col("text"))
-    return cut.withColumn("text", text).withColumn("n_chars", F.char_length("text").cast("long")).select(docs.columns)
+    return as_before(docs, cut, text=text, n_chars=F.char_length(text).cast("long"))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -75,8 +96,14 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """All stages over ``documents``; the last one's result."""
-    docs = spark.read.parquet(f"{sf_dir}/documents.parquet")
+    """All stages over ``documents``; the last one's result.  A stage's files go
+    once the next one's result is written."""
+    docs, before = spark.read.parquet(f"{sf_dir}/documents.parquet"), None
     for name, stage in STAGES:
-        docs = stored(stage(spark, docs, sf_dir), name.replace(" ", "-"))
+        path = new_work_dir(spark, name.replace(" ", "-"))
+        with intermediate_files(spark):
+            stage(spark, docs, sf_dir).write.parquet(path)
+        if before:
+            remove(spark, before)
+        docs, before = spark.read.parquet(path), path
     return docs
