@@ -14,6 +14,7 @@ from vinlake.llm.language_model import count_words, score_documents
 from vinlake.llm.near_dedup import near_duplicates
 from vinlake.llm.nearest import nearest_neighbours
 from vinlake.llm.packing import pack, token_pieces
+from vinlake.llm.repetition import judge_repetition
 from vinlake.llm.suffix_dedup import remove_repeats
 from vinlake.llm.token_files import read_token_files, write_token_files
 from vinlake.llm.url_filter import judge_urls
@@ -112,3 +113,9 @@ def repeated_passages(spark: SparkSession, sf_dir: str) -> DataFrame:
     return cut.select(
         "doc_id", "n_bytes", removed.alias("n_removed"), F.size("removed").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256")
     )
+
+
+def repetition_verdicts(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Size, symbols and repeats of every document, and whether it stays."""
+    first = ["doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept"]
+    return judge_repetition(table(spark, sf_dir, "documents")).select(*first, "repeated_share", "longest_share")
