@@ -51,7 +51,25 @@ def test_later_batch_with_earlier_record_replaces_row(spark):
     got = sorted(tuple(r) for r in merge.read_silver(spark, root).collect())
     assert got == [(5, "K1", "early"), (11, "", "x"), (12, "", "y")]
     # A batch writes its own rows only.
-    assert spark.read.parquet(merge.merged_parts(spark, root)["b"]).count() == 2
+    newest = max(merge.last_commit(spark, root)["parts"])
+    assert spark.read.parquet(f"{root}/{merge.PARTS}/{newest}").count() == 2
+
+
+def test_many_batches_leave_few_parts(spark):
+    root = session.new_work_dir(spark, "test-compaction")
+    schema = "record_id bigint, Sent_VIN string, Make string"
+    before = None
+    for i in range(20):
+        rows = spark.createDataFrame([(100 - i, "K1", f"m{i}"), (200 + i, f"K{i}", "x"), (300 + i, "", "y")], schema)
+        assert merge.merge_into_silver(spark, root, rows, ["record_id"], "stream", i)
+        before = before or merge.read_silver(spark, root)
+    assert not merge.merge_into_silver(spark, root, rows, ["record_id"], "stream", 19)
+    assert sorted(merge.last_commit(spark, root)["parts"].values()) == [0, 0, 0, 0, 1, 1]
+    got = sorted(tuple(r) for r in merge.read_silver(spark, root).collect())
+    want = [(81, "K1", "m19")] + [(200 + i, f"K{i}", "x") for i in range(20) if i != 1] + [(300 + i, "", "y") for i in range(20)]
+    assert got == sorted(want)
+    # A reader that started with the first batch is not disturbed.
+    assert before.count() == 3
 
 
 # Made-up response lines: the key K1 first arrives late with line_id 1.
@@ -97,8 +115,9 @@ def test_stream_bronze_and_quarantine_exactly_once(spark):
     _feed(spark, work, lambda s: ingest.start_bronze_ingest(spark, s, f"{work}/bronze", f"{work}/ckpt"))
     # A restart with nothing new must not repeat anything.
     ingest.start_bronze_ingest(spark, ingest.read_line_stream(spark, f"{work}/landing"), f"{work}/bronze", f"{work}/ckpt").awaitTermination()
-    got = sorted((r["line_id"], r["idx"]) for r in spark.read.parquet(f"{work}/bronze").collect())
+    got = sorted((r["line_id"], r["idx"]) for r in ingest.streamed_bronze(spark, f"{work}/bronze").collect())
     assert got == [(1, 0), (3, 0), (5, 0), (7, 0), (7, 1)]
+    assert [r["record"] for r in ingest.streamed_bronze(spark, f"{work}/bronze", "malformed").collect()] == ["not json"]
     work2 = session.new_work_dir(spark, "test-stream-rejects")
     _feed(spark, work2, lambda s: ingest.start_rejected_lines(spark, s, f"{work2}/rejects", f"{work2}/ckpt"))
     assert [r["line_id"] for r in spark.read.parquet(f"{work2}/rejects").collect()] == [6]

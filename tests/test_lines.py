@@ -161,11 +161,20 @@ def test_top_models_from_lines_whole_table(spark, data_dir, folder_name):
 def test_array_elements_keep_their_spelling(spark):
     session.prepare(spark)
     numbers = ["2022.0", "1" * 50, '"2022.0"', "null", "true", '{"a": 2022.0}', "[1.5]"]
+    numbers += ["1e999", "1.50", "0.1234567890123456789012345", r'"\ud800, ]\""', '{"a":[{"b":"}"}]}', "[]"]
     parsed = spark.createDataFrame([(1, "[" + ", ".join(numbers) + "]")], "line_id bigint, value string")
     got = [r["record"] for r in src.flatten_records(parsed).orderBy("idx").collect()]
     assert [g.replace(" ", "") for g in got] == [n.replace(" ", "") for n in numbers]
 
 
+def test_number_values_keep_their_spelling(spark):
+    session.prepare(spark)
+    # A made-up response with numbers where text is usual.
+    record = r'{"SearchCriteria": "VIN: \"Value\": 5", "Results": [{"Variable": "Make", "Value": 1.50, "ValueId" : -1e999}]}'
+    good, _ = src.split_rejects(spark.createDataFrame([(1, 0, record)], "line_id bigint, idx int, record string"))
+    assert tuple(good.first())[2:] == ('VIN: "Value": 5', [("Make", "1.50", "-1e999")])
+
+
 def test_lines_beyond_reader_limits_are_valid(spark):
     session.prepare(spark)
     # Made-up lines: a very long string, a very long number, an array over the variant size limit.

@@ -56,24 +56,50 @@ def parse_strict_json(text: Column | str) -> Column:
     return F.when(is_strict_json(t), t)
 
 
+STRING = r'"(?:[^"\\]|\\.)*+"'
+
+
+def element_pattern(depth: int = 16) -> str:
+    """Pattern of one element of a JSON array with the white space around it,
+    for elements nested up to ``depth`` levels.  It never backtracks."""
+    nested = ""
+    for _ in range(depth):
+        nested = rf'|[\[{{](?:[^"\[\]{{}}]|{STRING}{nested})*+[\]}}]'
+    return rf'(?s)(?:[^",\[\]{{}}]|{STRING}{nested})++'
+
+
 def record_texts(value: Column | str) -> Column:
     """Records of one valid JSON value as an array of JSON texts: the elements
-    of a top-level array (one level only, ``[]`` giving none), else the value
-    itself.  Whole numbers in elements stay exact; fractions are written as the
-    nearest double (``2022.0`` stays so, ``1.50`` becomes ``1.5``), and one
-    beyond a double's range as the string "Infinity".
-
-    The string reader gives each element's text but drops a string's quotes, so
-    strings come from the variant reader.  That one refuses arrays beyond its
-    size limit; in these, a string element appears without quotes."""
+    of a top-level array (one level only, ``[]`` giving none) exactly as
+    written, else the value itself.  In arrays nested very deeply elements are
+    written anew, fractions as the nearest double."""
     v = _col(value)
+    inner = F.substring(v, F.lit(2), F.char_length(v) - 2)
+    found = F.regexp_extract_all(inner, F.lit(element_pattern()), F.lit(0))
+
+    def complete(parts):
+        # What the pattern cannot match is skipped, so lengths and commas do not add up.
+        length = F.aggregate(parts, F.size(parts) - 1, lambda n, e: n + F.char_length(e))
+        return F.when(length == F.char_length(inner), F.filter(F.transform(parts, lambda e: F.btrim(e, F.lit(JSON_SPACE))), lambda e: e != ""))
+
+    elements = F.when(inner == "", F.array().cast("array<string>")).otherwise(F.coalesce(_let(found, complete), rewritten_elements(v)))
+    return F.when(v.startswith("["), elements).otherwise(F.array(v))
+
+
+JSON_SPACE = " \t\n\r"
+
+
+def rewritten_elements(v: Column) -> Column:
+    """Elements of an array as Spark writes them.  The string reader gives each
+    element's text but drops a string's quotes, so strings come from the variant
+    reader.  That one refuses arrays beyond its size limit; in these, a string
+    element appears without quotes."""
     texts = F.from_json(v, "array<string>", STRICT_OPTIONS)
     typed = F.transform(F.try_parse_json(v).cast("array<variant>"), lambda e: F.to_json(e))
     both = F.arrays_zip(texts.alias("text"), F.coalesce(typed, F.array().cast("array<string>")).alias("typed"))
-    elements = F.transform(
+    return F.transform(
         both, lambda e: F.when(e["typed"].startswith('"'), e["typed"]).otherwise(F.coalesce(e["text"], F.lit("null")))
     )
-    return F.when(v.startswith("["), elements).otherwise(F.array(v))
 
 
 def is_object_text(record: Column | str) -> Column:
@@ -84,6 +110,9 @@ def is_object_text(record: Column | str) -> Column:
 OUTER_SCHEMA = "struct<SearchCriteria:string,Results:string>"
 # A string value whose text begins with a bracket; only then may Results be a
 # string that looks like a list.
+# A number in one of the fields that are read as text.  Spark would write it anew, so
+# it is quoted first.  Inside a string the name's quotes would be escaped.
+NUMBER_FIELD = r'("(?:Value|ValueId|Variable|SearchCriteria)"[ \t\n\r]*:[ \t\n\r]*)(-?[0-9][0-9.eE+-]*)'
 QUOTED_LIST = r'"(\[|\\u005[bB])'
 RESULTS_SCHEMA = "array<struct<Variable:string,Value:string,ValueId:string>>"
 
@@ -103,9 +132,11 @@ def read_response(record: Column | str) -> Column:
     ``malformed`` is true for a non-object record and for an object whose
     Results is present and not null but is not a list of objects or nulls.
     Non-string values are read as their JSON text; repeated keys keep the
-    last value.
+    last value.  Fractions within an object or list that stands as a value are
+    written as the nearest double.
     """
     r = _col(record)
+    exact = F.regexp_replace(r, NUMBER_FIELD, '$1"$2"')
 
     def with_outer(outer):
         raw = outer["Results"]
@@ -122,4 +153,4 @@ def read_response(record: Column | str) -> Column:
 
         return _let(F.from_json(raw, RESULTS_SCHEMA, STRICT_OPTIONS), with_results)
 
-    return _let(F.from_json(r, OUTER_SCHEMA, STRICT_OPTIONS), with_outer)
+    return _let(F.from_json(exact, OUTER_SCHEMA, STRICT_OPTIONS), with_outer)

@@ -112,8 +112,8 @@ def fill_defaults(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def dedup_first_wins(spark: SparkSession, folder: str) -> DataFrame:
-    kept = silver.dedup_first_wins(_silver_rows(spark, folder).select("record_id", settings.KEY_COLUMN), ["record_id"])
-    return kept.select("record_id", F.col(settings.KEY_COLUMN).alias("sent_vin"))
+    keyed = silver.extract_vin(_records(spark, folder).select("record_id", "search_criteria"), key_col="sent_vin")
+    return silver.dedup_first_wins(keyed.select("record_id", "sent_vin"), ["record_id"], "sent_vin")
 
 
 def duplicate_records(spark: SparkSession, folder: str) -> DataFrame:

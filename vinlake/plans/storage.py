@@ -17,6 +17,7 @@ import json
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 RUNS = "_runs"
 MANIFEST = "_manifest.json"
@@ -28,11 +29,6 @@ def _fs(spark: SparkSession, path: str):
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
 
 
-def path_exists(spark: SparkSession, path: str) -> bool:
-    fs, p = _fs(spark, path)
-    return bool(fs.exists(p))
-
-
 def new_run_id() -> str:
     """Sortable run id: UTC time to the microsecond plus a random suffix."""
     return dt.datetime.now(dt.timezone.utc).strftime("%Y%m%dT%H%M%S%fZ") + "-" + uuid.uuid4().hex[:8]
@@ -61,12 +57,11 @@ def publish(
     fmt: str = "parquet",
     run_id: str | None = None,
     partition_by: dict[str, list[str]] | None = None,
-    notes: dict[str, str] | None = None,
 ) -> str:
     """Write every table into one new run folder, then the manifest; return
     the run id.  Any failure before the manifest leaves the previous run as
-    the published one.  ``notes`` are small key/value facts about the run
-    (such as the last input batch it includes) kept in the manifest."""
+    the published one.  The manifest keeps the tables' schemas, as an empty
+    partitioned table has no file to read one from."""
     run_id = run_id or new_run_id()
     base = f"{root}/{RUNS}/{run_id}"
     for name, df in tables.items():
@@ -74,7 +69,8 @@ def publish(
         if partition_by and name in partition_by:
             w = w.partitionBy(*partition_by[name])
         w.save(f"{base}/{name}")
-    manifest = {"run_id": run_id, "tables": sorted(tables), "format": fmt, "notes": dict(notes or {})}
+    schemas = {name: df.schema.json() for name, df in tables.items()}
+    manifest = {"run_id": run_id, "schemas": schemas}
     _write_text(spark, f"{base}/{MANIFEST}", json.dumps(manifest))
     return run_id
 
@@ -116,20 +112,9 @@ def table_path(spark: SparkSession, root: str, name: str, run_id: str | None = N
     return f"{root}/{RUNS}/{run_id}/{name}"
 
 
-def read_table(spark: SparkSession, root: str, name: str, run_id: str | None = None, fmt: str = "parquet", schema=None) -> DataFrame:
+def read_table(spark: SparkSession, root: str, name: str, run_id: str | None = None, fmt: str = "parquet") -> DataFrame:
     """Read a published table from the given or latest run."""
-    r = spark.read.format(fmt)
-    if schema is not None:
-        r = r.schema(schema)
-    return r.load(table_path(spark, root, name, run_id))
-
-
-def run_tables(spark: SparkSession, root: str, run_id: str) -> list[str]:
-    """Table names listed in a run's manifest."""
-    return list(manifest(spark, root, run_id)["tables"])
-
-
-def run_notes(spark: SparkSession, root: str, run_id: str | None = None) -> dict[str, str]:
-    """Notes of the given or latest published run; empty when nothing is
-    published yet."""
-    return dict(manifest(spark, root, run_id).get("notes", {}))
+    run_id = run_id or latest_run(spark, root)
+    path = table_path(spark, root, name, run_id)
+    schema = StructType.fromJson(json.loads(manifest(spark, root, run_id)["schemas"][name]))
+    return spark.read.format(fmt).schema(schema).load(path)

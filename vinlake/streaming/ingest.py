@@ -4,7 +4,7 @@ Lines arrive as files in a landing folder (any order, late ones included).
 Bronze records and quarantined lines are appended to file sinks, which with a
 checkpoint write each micro-batch exactly once.  Silver is kept current by key
 with ``foreachBatch``: each micro-batch's silver rows are appended to the
-stored silver table (``plans.merge``), labelled by checkpoint and batch id, so a
+stored silver table (``plans.merge``) with its checkpoint and batch id, so a
 batch replayed after a crash is skipped, a stream with a new checkpoint loses
 nothing, and a key's earliest record wins even when it arrives last.  The top models mart is recomputed from the stored silver
 after each merge.
@@ -15,13 +15,14 @@ from __future__ import annotations
 import hashlib
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from vinlake import session, settings
 from vinlake.operators import marts
 from vinlake.operators.typed import rename_columns
 from vinlake.plans import layers, merge, storage
-from vinlake.sources.lines import bronze_records, rejected_lines
+from vinlake.sources.lines import bronze_records, ingest_lines, rejected_lines
 
 LINE_SCHEMA = "line_id bigint, file_name string, line_no bigint, received_at timestamp, line string"
 BRONZE_ORDER = ["line_id", "idx"]
@@ -49,9 +50,19 @@ def _start(df: DataFrame, sink: str, checkpoint: str, available_now: bool) -> St
 def start_bronze_ingest(
     spark: SparkSession, lines: DataFrame, sink: str, checkpoint: str, available_now: bool = True
 ) -> StreamingQuery:
-    """Append the bronze records (line_id, idx, record) of streamed lines."""
+    """Append the bronze records (line_id, idx, record) of streamed lines to
+    ``<sink>/kind=record`` and malformed lines, set aside whole, to
+    ``<sink>/kind=malformed`` (see ``streamed_bronze``)."""
     session.prepare(spark)
-    return _start(bronze_records(lines.select("line_id", "line")), sink, checkpoint, available_now)
+    rows = ingest_lines(lines).select("kind", "line_id", "idx", "record")
+    w = rows.writeStream.format("parquet").partitionBy("kind").option("path", sink).option("checkpointLocation", checkpoint)
+    return (w.trigger(availableNow=True) if available_now else w.trigger(processingTime="30 seconds")).start()
+
+
+def streamed_bronze(spark: SparkSession, sink: str, kind: str = "record") -> DataFrame:
+    """The records, or the malformed lines, that ``start_bronze_ingest`` has stored."""
+    rows = spark.read.schema("line_id bigint, idx int, record string, kind string").parquet(sink)
+    return rows.where(F.col("kind") == kind).drop("kind")
 
 
 def start_rejected_lines(
@@ -62,9 +73,9 @@ def start_rejected_lines(
     return _start(rejected_lines(lines), sink, checkpoint, available_now)
 
 
-def batch_label(checkpoint: str, batch_id: int) -> str:
-    """Label of a micro-batch; batch ids count from 0 in every checkpoint."""
-    return f"{hashlib.sha256(checkpoint.encode()).hexdigest()[:16]}-{batch_id:020d}"
+def series_of(checkpoint: str) -> str:
+    """Name of a checkpoint's batches, which count from 0 in each of them."""
+    return hashlib.sha256(checkpoint.encode()).hexdigest()[:16]
 
 
 def start_silver_ingest(
@@ -77,15 +88,15 @@ def start_silver_ingest(
 ) -> StreamingQuery:
     """Keep the silver table under ``<root>/silver`` current by key while
     lines stream in; malformed lines of each batch go to
-    ``<root>/malformed/<batch label>`` and, when asked, the top models mart
+    ``<root>/malformed/<series>-<batch>`` and, when asked, the top models mart
     is republished under ``<root>/gold`` after each batch."""
     session.prepare(spark)
 
     def merge_batch(batch: DataFrame, batch_id: int) -> None:
-        label = batch_label(checkpoint, batch_id)
+        series = series_of(checkpoint)
         rows, _ = layers.silver_from_bronze(bronze_records(batch.select("line_id", "line")))
-        rejected_lines(batch).write.mode("overwrite").parquet(f"{root}/malformed/{label}")
-        merge.merge_into_silver(spark, f"{root}/silver", rows, BRONZE_ORDER, label)
+        rejected_lines(batch).write.mode("overwrite").parquet(f"{root}/malformed/{series}-{batch_id:020d}")
+        merge.merge_into_silver(spark, f"{root}/silver", rows, BRONZE_ORDER, series, batch_id)
         if with_top_models:
             publish_top_models(spark, root)
 
