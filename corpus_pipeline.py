@@ -27,6 +27,7 @@ OTHERS = "_other_columns"
 # Of a text's n-grams, in its language.  Labelled documents have 0.24 at least, even
 # short ones that are mostly digits; text in other scripts has 0.05 or so.
 LEAST_SHARE = 0.1
+FEW_ROWS = 100_000  # of about 400 bytes each, every executor gets a copy
 
 
 def set_aside(docs: DataFrame) -> DataFrame:
@@ -53,12 +54,13 @@ def keep_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def kept_rows(docs: DataFrame, find: Callable[..., DataFrame]) -> DataFrame:
-    """The rows that ``find`` keeps.  Only their places in the files of ``docs``
-    are stored, not the documents."""
+    """The rows that ``find`` keeps.  Only the places of those that go are stored
+    and joined; where they are few, no text is moved."""
     rows = with_place(docs, ROW)
     with intermediate_files(docs.sparkSession):
-        kept = stored(find(rows, row_key=ROW).where("kept").select(F.col("row_key").alias(ROW)), "kept-rows", keep=True)
-    return rows.join(kept, ROW, "left_semi").select(docs.columns)
+        gone = stored(find(rows, row_key=ROW).where("not kept").select(F.col("row_key").alias(ROW)), "dropped-rows", keep=True)
+    join = "broadcast" if gone.count() <= FEW_ROWS else "merge"
+    return rows.join(gone.hint(join), ROW, "left_anti").select(docs.columns)
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
