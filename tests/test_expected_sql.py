@@ -28,6 +28,8 @@ CASES = {
     "sort_segments": expected_sql.SORT_SEGMENTS,
     "assign_surrogate_id": expected_sql.ASSIGN_SURROGATE_ID,
     "enforce_column_limits": expected_sql.ENFORCE_COLUMN_LIMITS,
+    "classify_vehicles": expected_sql.CLASSIFY_VEHICLES,
+    "unify_names": expected_sql.UNIFY_NAMES,
 }
 TABLES = ["decode_lines", "decode_records", "decoded_vehicles", "body_class_lookup"]
 
@@ -47,3 +49,12 @@ def test_job_matches_sql(spark, data_dir, folder_name, name):
     got = [tuple(float(x) if isinstance(x, decimal.Decimal) else x for x in r) for r in rows_of(getattr(jobs, name)(spark, folder))]
     got = sorted(got, key=lambda t: [(x is not None, str(x)) for x in t])
     assert got == duck_rows(folder, CASES[name])
+
+
+@pytest.mark.parametrize("folder_name", ["sf0.01", "odd"])
+def test_price_by_segment(spark, data_dir, folder_name):
+    """Means differ in their last digits with the order of the sum."""
+    folder = f"{data_dir}/{folder_name}"
+    want = duck_rows(folder, expected_sql.PRICE_BY_SEGMENT)
+    for found, expected in zip(rows_of(jobs.price_by_segment(spark, folder)), want, strict=True):
+        assert found[0] == expected[0] and found[1:] == pytest.approx(expected[1:])

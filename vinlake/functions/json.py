@@ -59,13 +59,37 @@ def parse_strict_json(text: Column | str) -> Column:
 STRING = r'"(?:[^"\\]|\\.)*+"'
 
 
-def element_pattern(depth: int = 16) -> str:
-    """Pattern of one element of a JSON array with the white space around it,
-    for elements nested up to ``depth`` levels.  It never backtracks."""
+def _nested(depth: int) -> str:
+    """Pattern of ``|`` and a JSON array or object of up to ``depth`` levels."""
     nested = ""
     for _ in range(depth):
         nested = rf'|[\[{{](?:[^"\[\]{{}}]|{STRING}{nested})*+[\]}}]'
-    return rf'(?s)(?:[^",\[\]{{}}]|{STRING}{nested})++'
+    return nested
+
+
+def element_pattern(depth: int = 16) -> str:
+    """Pattern of one element of a JSON array with the white space around it,
+    for elements nested up to ``depth`` levels.  It never backtracks."""
+    return rf'(?s)(?:[^",\[\]{{}}]|{STRING}{_nested(depth)})++'
+
+
+def leading_objects(text: Column | str, depth: int = 50) -> Column:
+    """The complete strict JSON objects that stand one after another at the start
+    of ``text``, or after an opening bracket there, with one comma at most
+    between them.  Whatever follows the last one is left out; objects nested
+    deeper than ``depth`` levels are not recognised and end the row too."""
+    space = r"[ \t\n\r]*+"
+    first, later = rf"\A{space}(?:\[{space})?+", rf"(?!\A){space}(?:,{space})?+"
+    an_object = rf'\{{(?:[^"\[\]{{}}]|{STRING}{_nested(depth - 1)})*+\}}'
+    found = F.regexp_extract_all(_col(text), F.lit(rf"(?s)\G(?:{first}|{later})({an_object})"), F.lit(1))
+
+    def upto_first_broken(objects: Column) -> Column:
+        return _let(
+            F.array_position(F.transform(objects, is_strict_json), False),
+            lambda at: F.when(at == 0, objects).otherwise(F.slice(objects, 1, F.greatest(at - 1, F.lit(0)).cast("int"))),
+        )
+
+    return _let(found, upto_first_broken)
 
 
 def record_texts(value: Column | str) -> Column:

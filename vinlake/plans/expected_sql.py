@@ -118,3 +118,37 @@ FILTER_VALID_VIN = f"SELECT * FROM decoded_vehicles WHERE {_VALID}"
 EXCLUDE_SEGMENTS = f"SELECT l.csv_line, l.lx_bodyclass_lvl1, l.lx_bodyclass_lvl2 FROM body_class_lookup l WHERE {_KEPT_SEGMENT}"
 
 ENFORCE_COLUMN_LIMITS = "SELECT * FROM decoded_vehicles"
+
+PRICE_BY_SEGMENT = f"""
+WITH pairs AS (
+  SELECT DISTINCT l.lx_bodyclass_lvl1, v.sent_vin, v.base_price
+  FROM decoded_vehicles v JOIN body_class_lookup l USING (vehicle_type_id, body_class_id)
+  WHERE {_VALID} AND isfinite(v.base_price))
+SELECT lx_bodyclass_lvl1, count(DISTINCT sent_vin) AS priced_vehicles, min(base_price) AS min_price,
+  avg(base_price) AS avg_price, median(base_price) AS median_price, max(base_price) AS max_price
+FROM pairs GROUP BY lx_bodyclass_lvl1
+"""
+
+CLASSIFY_VEHICLES = """
+WITH candidates AS (
+  SELECT v.rowid AS id, l.*, row_number() OVER (PARTITION BY v.rowid ORDER BY l.body_class_id IS NULL, l.csv_line) AS place
+  FROM (SELECT row_number() OVER () AS rowid, * FROM decoded_vehicles) v JOIN body_class_lookup l
+  ON l.vehicle_type_id = v.vehicle_type_id AND (l.body_class_id = v.body_class_id OR l.body_class_id IS NULL))
+SELECT v.sent_vin, v.vehicle_type_id, v.body_class_id,
+  CASE WHEN c.id IS NULL THEN 'none' WHEN c.body_class_id IS NULL THEN 'fallback' ELSE 'exact' END AS matched,
+  c.csv_line, c.lx_bodyclass_lvl1, c.lx_bodyclass_lvl2
+FROM (SELECT row_number() OVER () AS rowid, * FROM decoded_vehicles) v LEFT JOIN candidates c ON c.id = v.rowid AND c.place = 1
+"""
+
+UNIFY_NAMES = f"""
+WITH cells AS (
+  UNPIVOT (SELECT manufacturer_name, make, model, trim FROM decoded_vehicles)
+  ON manufacturer_name, make, model, trim INTO NAME column_name VALUE spelling),
+counts AS (
+  SELECT column_name, spelling, count(*) AS "rows",
+    lower(regexp_replace(trim(spelling, '{settings.UNICODE_WHITESPACE}'), '[{settings.UNICODE_WHITESPACE}]+', ' ', 'g')) AS name
+  FROM cells WHERE spelling <> '' GROUP BY column_name, spelling)
+SELECT column_name, spelling, "rows",
+  first_value(spelling) OVER (PARTITION BY column_name, name ORDER BY "rows" DESC, spelling) AS unified
+FROM counts
+"""

@@ -17,8 +17,9 @@ from pyspark.sql import functions as F
 
 from vinlake import session, settings
 from vinlake.functions.casts import int_text, number_text
-from vinlake.operators import marts, quality, silver, typed
-from vinlake.plans import layers, merge, storage
+from vinlake.functions.text import vin_key
+from vinlake.operators import marts, quality, records, segments, silver, typed
+from vinlake.plans import history, layers, loads, merge, storage
 from vinlake.sources import files, lines as src
 
 log = logging.getLogger(__name__)
@@ -93,6 +94,13 @@ def silver_rejects(spark: SparkSession, folder: str) -> DataFrame:
     return storage.read_table(spark, root, "silver_rejects", run)
 
 
+def salvage_rejected_lines(spark: SparkSession, folder: str) -> DataFrame:
+    lines = _lines(spark, folder)
+    readable = src.ingest_lines(lines).where("kind = 'record' and not malformed")
+    keys = readable.select(vin_key("search_criteria").alias("sent_vin")).where("sent_vin != ''").distinct()
+    return src.salvaged_records(src.rejected_lines(lines), keys)
+
+
 # Silver-layer operators over structured records.
 
 def extract_vin(spark: SparkSession, folder: str) -> DataFrame:
@@ -134,6 +142,31 @@ def key_conflicts(spark: SparkSession, folder: str) -> DataFrame:
     return c.select(F.col(settings.KEY_COLUMN).alias("sent_vin"), "column_name", "variants", "kept_value")
 
 
+def vehicle_attributes(spark: SparkSession, folder: str) -> DataFrame:
+    root = session.new_work_dir(spark, "attributes")
+    run = storage.publish(spark, root, {"attributes": records.vehicle_attributes(_records(spark, folder))})
+    return storage.read_table(spark, root, "attributes", run)
+
+
+def _typed_names(df: DataFrame) -> DataFrame:
+    """Silver columns under the vehicles table's names, as text."""
+    return df.withColumnsRenamed({s: t for s, t, _ in settings.VEHICLE_COLUMNS})
+
+
+def merge_vehicle_records(spark: SparkSession, folder: str) -> DataFrame:
+    return _typed_names(records.merge_vehicle_records(_silver_rows(spark, folder)))
+
+
+def _timed_rows(spark, folder) -> DataFrame:
+    """Silver rows of all records with record_id and received_at."""
+    session.prepare(spark)
+    return silver.fill_defaults(_records(spark, folder), keep=("record_id", "received_at"))
+
+
+def vehicle_history(spark: SparkSession, folder: str) -> DataFrame:
+    return _typed_names(history.vehicle_history(spark, _timed_rows(spark, folder), session.new_work_dir(spark, "history")))
+
+
 def silver_layer(spark: SparkSession, folder: str) -> DataFrame:
     root = session.new_work_dir(spark, "silver")
     run = storage.publish(spark, root, {"silver": _silver(spark, folder)})
@@ -216,6 +249,18 @@ def body_class_distribution(spark: SparkSession, folder: str) -> DataFrame:
     return marts.body_class_distribution(_vehicles(spark, folder), _lookup(spark, folder))
 
 
+def price_by_segment(spark: SparkSession, folder: str) -> DataFrame:
+    return segments.price_by_segment(_vehicles(spark, folder), _lookup(spark, folder))
+
+
+def classify_vehicles(spark: SparkSession, folder: str) -> DataFrame:
+    return segments.classify_vehicles(_vehicles(spark, folder), _lookup(spark, folder))
+
+
+def backfill_top_models(spark: SparkSession, folder: str) -> DataFrame:
+    return history.top_models_by_day(_timed_rows(spark, folder))
+
+
 def rank_top_models(spark: SparkSession, folder: str) -> DataFrame:
     return marts.rank_top_models(marts.top_vehicle_models(_vehicles(spark, folder)))
 
@@ -372,6 +417,27 @@ def refresh_tables(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def _first_day_and_all(spark, folder) -> list[DataFrame]:
+    """Two loads: the records of the earliest UTC day, then all."""
+    session.prepare(spark)
+    every = _records(spark, folder)
+    first = table(spark, folder, "decode_records").agg(F.min(F.to_date("received_at"))).first()[0]
+    return [every.where(F.to_date("received_at") == F.lit(first).cast("date")), every]
+
+
+def reload_vehicles(spark: SparkSession, folder: str) -> DataFrame:
+    return loads.reload_vehicles(spark, _first_day_and_all(spark, folder), session.new_work_dir(spark, "reload"))
+
+
+def model_dimension(spark: SparkSession, folder: str) -> DataFrame:
+    both = [typed.rename_columns(layers.silver_from_records(r)) for r in _first_day_and_all(spark, folder)]
+    return loads.reload_models(spark, both, session.new_work_dir(spark, "models"))
+
+
+def unify_names(spark: SparkSession, folder: str) -> DataFrame:
+    return loads.unify_names(spark, _vehicles(spark, folder), session.new_work_dir(spark, "names"))
+
+
 def run_all_layers(spark: SparkSession, folder: str) -> DataFrame:
     root = session.new_work_dir(spark, "pipeline")
     return layers.run_all_layers(spark, _lines(spark, folder), _lookup(spark, folder), root)

@@ -75,6 +75,12 @@ def publish(
     return run_id
 
 
+def remove(spark: SparkSession, path: str) -> None:
+    """Delete a folder that this run has made."""
+    fs, p = _fs(spark, path)
+    fs.delete(p, True)
+
+
 def _write_text(spark: SparkSession, path: str, text: str) -> None:
     """Write a small UTF-8 file through the path's file system, failing if it
     exists; the file becomes visible when closed."""

@@ -10,8 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from vinlake.functions.json import is_strict_json, read_response, record_texts
-from vinlake.functions.text import strip_unicode
+from vinlake.functions.json import is_strict_json, leading_objects, read_response, record_texts
+from vinlake.functions.text import strip_unicode, vin_key
 
 
 def read_jsonl_files(spark: SparkSession, paths: str | list[str]) -> DataFrame:
@@ -87,6 +87,18 @@ def rejected_lines(
     )
 
 
+def salvaged_records(lines: DataFrame, known_keys: DataFrame) -> DataFrame:
+    """Complete records at the start of malformed ``lines`` (of
+    ``rejected_lines``), up to the first fault: ``line_id``, ``idx``, ``record``,
+    its key ``sent_vin``, and ``is_new`` when it has a key that ``known_keys``
+    (``sent_vin``, each once) lacks."""
+    found = lines.select("line_id", F.posexplode(leading_objects(strip_unicode(F.col("text")))).alias("idx", "record"))
+    keyed = found.withColumn("sent_vin", vin_key(read_response(F.col("record"))["search_criteria"]))
+    known = known_keys.select("sent_vin", F.lit(True).alias("_known"))
+    is_new = (F.col("sent_vin") != "") & F.col("_known").isNull()
+    return keyed.join(known, "sent_vin", "left").select("line_id", "idx", "record", "sent_vin", is_new.alias("is_new"))
+
+
 def flatten_records(parsed: DataFrame, order_col: str = "line_id", value_col: str = "value") -> DataFrame:
     """Records of parsed lines: (order_col, idx, record).  An array line gives
     one record per element (``[]`` none), any other value one record with
@@ -129,7 +141,7 @@ def split_rejects(bronze: DataFrame, keep: tuple[str, ...] = ("line_id", "idx"))
     )
 
 
-def ingest_lines(lines: DataFrame) -> DataFrame:
+def ingest_lines(lines: DataFrame, every_line: tuple[str, ...] = ()) -> DataFrame:
     """One pass over ``lines`` (line_id, file_name, line_no, line) giving both
     bronze records and quarantined lines, told apart by ``kind``:
 
@@ -141,24 +153,32 @@ def ingest_lines(lines: DataFrame) -> DataFrame:
 
     Blank lines give nothing.  Every line is stripped and checked once, and
     each record is parsed once, so the raw lines are scanned a single time.
+
+    ``every_line`` may name other columns of ``lines`` in place of file_name and
+    line_no.  All rows then carry them, and a line without records gives a row
+    of kind 'empty'.
     """
-    c = classify_lines(lines.select("line_id", "file_name", "line_no", "line"))
+    places = every_line or ("file_name", "line_no")
+    c = classify_lines(lines.select("line_id", *places, "line"))
     kind = F.col("kind")
     outputs = (
         F.when(kind == "valid", record_texts(F.col("text")))
         .when(kind == "malformed", F.array(F.col("line")))
         .otherwise(F.array().cast("array<string>"))
     )
+    explode = F.posexplode_outer if every_line else F.posexplode
     out = c.select(
-        "line_id", "file_name", "line_no",
+        "line_id", *places,
         F.when(kind == "valid", F.lit("record")).otherwise(F.lit("malformed")).alias("kind"),
-        F.posexplode(outputs).alias("idx", "record"),
-    ).withColumn("idx", F.when(F.col("kind") == "malformed", F.lit(-1)).otherwise(F.col("idx")))
+        explode(outputs).alias("idx", "record"),
+    )
+    if every_line:
+        out = out.withColumn("kind", F.when(F.col("idx").isNull(), F.lit("empty")).otherwise(F.col("kind")))
+    out = out.withColumn("idx", F.when(F.col("kind") == "malformed", F.lit(-1)).otherwise(F.col("idx")))
     parsed = F.array(F.struct(read_response(F.when(F.col("kind") == "record", F.col("record"))).alias("_r")))
     return out.select("*", F.inline(parsed)).select(
         "kind", "line_id", "idx", "record",
-        F.when(F.col("kind") == "malformed", F.col("file_name")).alias("file_name"),
-        F.when(F.col("kind") == "malformed", F.col("line_no")).alias("line_no"),
+        *(F.col(p) if every_line else F.when(F.col("kind") == "malformed", F.col(p)).alias(p) for p in places),
         F.col("_r.search_criteria").alias("search_criteria"),
         F.col("_r.results").alias("results"),
         F.coalesce(F.col("_r.malformed"), F.lit(True)).alias("malformed"),
