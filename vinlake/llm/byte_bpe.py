@@ -5,13 +5,16 @@ before such words and every distinct part is encoded once.  DuckDB holds the
 merge table and one row per token position; each step of a recursive query
 joins neighbours with the merge table and contracts, in every word, the pairs of
 minimum rank from left to right, until no pair is left.  (A merge never creates
-a pair of lower rank, so equal pairs may be contracted in one step.)  Decoding
+a pair of lower rank, so equal pairs may be contracted in one step.)  In long
+words a pair needs the minimum rank only as far as a token can reach: what lies
+beyond cannot change it first.  Decoding
 joins ids with the vocabulary and puts their bytes together in order.
 """
 
 from __future__ import annotations
 
 import base64
+import tempfile
 from collections.abc import Iterable, Iterator
 from pathlib import Path
 
@@ -28,6 +31,8 @@ from vinlake.llm.work import as_binary, flat_bytes, text_slices
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 WORDS_AT_ONCE = 50_000
 TOKENS_AT_ONCE = 500_000
+LONG_WORD = 400  # bytes
+STEPS_AT_ONCE = 16  # with long words; a query holds the tokens of all its steps
 WORDS_KEPT = 400_000  # encoded words that a worker remembers
 SETTINGS = {
     "threads": 1,
@@ -37,6 +42,16 @@ SETTINGS = {
     "disabled_optimizers": "join_order,build_side_probe_side",
 }
 
+# ``best`` is the rank that a token's pair must have to be contracted.  In long
+# words, the row before a run of such pairs may be an equal pair that is not to be
+# contracted yet; the run then waits for it.
+WORDS = {"best": "best", "tied": "false", "waits": "false", "steps": 1 << 30}
+LONG_WORDS = {
+    "best": "coalesce(min(rank) OVER (ROWS BETWEEN {0} PRECEDING AND {0} FOLLOWING), -1)",
+    "tied": "rank IS NOT DISTINCT FROM lead(rank) OVER ()",
+    "waits": "max(CASE WHEN rank IS DISTINCT FROM best THEN 2 * i + tied::INT ELSE 0 END) OVER (ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) % 2 = 1",
+    "steps": STEPS_AT_ONCE,
+}
 ENCODE = """
 WITH RECURSIVE steps(word, pos, step, id) AS (
     SELECT word, pos, 0, id FROM symbols
@@ -48,17 +63,17 @@ WITH RECURSIVE steps(word, pos, step, id) AS (
     ), least AS (
         SELECT word, min(rank) AS best FROM pairs WHERE rank IS NOT NULL GROUP BY word
     ), numbered AS (
-        SELECT pairs.*, best, row_number() OVER () AS i FROM pairs JOIN least USING (word)
+        SELECT pairs.*, {best} AS best, {tied} AS tied, row_number() OVER () AS i FROM pairs JOIN least USING (word)
     ), chosen AS (  -- of a run of equal pairs, every other one
         SELECT *, rank = best AND (i - max(CASE WHEN rank IS DISTINCT FROM best THEN i ELSE 0 END)
-            OVER (ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)) % 2 = 1 AS merged
+            OVER (ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)) % 2 = 1 AND NOT {waits} AS merged
         FROM numbered
     )
     SELECT word, pos, step + 1, CASE WHEN merged THEN rank ELSE id END
     FROM (SELECT *, lag(merged, 1, false) OVER () AS gone FROM chosen)
-    WHERE NOT gone)
+    WHERE NOT gone AND step < {steps})
 )
-SELECT word, id FROM steps QUALIFY step = max(step) OVER (PARTITION BY word) ORDER BY word, pos
+SELECT word, pos, id, step FROM steps QUALIFY step = max(step) OVER (PARTITION BY word) ORDER BY word, pos
 """
 
 DECODE = """
@@ -87,9 +102,10 @@ def merge_rows(ranks: dict[bytes, int]) -> np.ndarray:
 
 
 class ByteBpe:
-    """Encoder and decoder for batches of texts; ``merges`` as from ``merge_rows``."""
+    """Encoder and decoder for batches of texts; ``merges`` as from
+    ``merge_rows``.  What does not fit in memory goes to ``folder``."""
 
-    def __init__(self, ranks: dict[bytes, int], merges: np.ndarray):
+    def __init__(self, ranks: dict[bytes, int], merges: np.ndarray, folder: str):
         self.split = regex.compile(SPLIT.replace(r"[^\s", r"[^\p{White_Space}").replace(r"\s", r"\p{White_Space}").replace(r"\S", r"\P{White_Space}"))
         self.byte_ids = np.array([ranks[bytes([b])] for b in range(256)], np.int32)
         self.starts_word = np.zeros(max(ranks.values()) + 1, bool)
@@ -97,7 +113,9 @@ class ByteBpe:
         self.lengths = np.zeros(len(self.starts_word), np.int64)
         self.lengths[list(ranks.values())] = [len(t) for t in ranks]
         self.forget()
-        self.db = duckdb.connect(config=SETTINGS)
+        self.encode_words = ENCODE.format(**WORDS)
+        self.encode_long_words = ENCODE.format(**LONG_WORDS | {"best": LONG_WORDS["best"].format(self.lengths.max())})
+        self.db = duckdb.connect(config=SETTINGS | {"temp_directory": folder})
         given = {
             "merges": pa.table({"first": merges[:, 0], "second": merges[:, 1], "rank": merges[:, 2]}),
             "vocabulary": pa.table({"id": pa.array(list(ranks.values()), pa.int32()), "letters": [t.decode("latin-1") for t in ranks]}),
@@ -117,19 +135,28 @@ class ByteBpe:
             self.forget()
         known, ids, counts = self.known
         new = words.filter(pc.invert(pc.is_in(words, value_set=known)))
-        ids, counts = [ids], [counts]
-        for start in range(0, len(new), WORDS_AT_ONCE):
-            data, begins = flat_bytes(new.slice(start, WORDS_AT_ONCE))
-            n = np.diff(begins)
-            number = np.repeat(np.arange(len(n), dtype=np.int32), n)
-            place = (np.arange(len(data)) - begins[:-1][number]).astype(np.int32)
-            self.db.register("symbols", pa.table({"word": number, "pos": place, "id": self.byte_ids[data]}))
-            found = self.db.execute(ENCODE).fetchnumpy()
-            ids.append(np.asarray(found["id"], np.int32))
-            counts.append(np.bincount(np.asarray(found["word"]), minlength=len(n)))
-        self.known = (pa.concat_arrays([known, new]), np.concatenate(ids), np.concatenate(counts))
+        long = pc.greater(pc.binary_length(new), LONG_WORD)
+        short, long = new.filter(pc.invert(long)), new.filter(long)
+        parts = [short.slice(start, WORDS_AT_ONCE) for start in range(0, len(short), WORDS_AT_ONCE)]
+        parts += [long.slice(i, 1) for i in range(len(long))]
+        found = [self.new_words(part, i >= len(parts) - len(long)) for i, part in enumerate(parts)]
+        ids, counts = (np.concatenate([old, *more]) for old, more in zip((ids, counts), zip(*found, strict=True) if found else ((), ()), strict=True))
+        self.known = (pa.concat_arrays([known, short, long]), ids, counts)
         return *self.known[1:], pc.index_in(words, value_set=self.known[0]).to_numpy()
 
+    def new_words(self, words: pa.Array, long: bool) -> tuple[np.ndarray, np.ndarray]:
+        """Ids of ``words`` end to end, and how many each has."""
+        data, begins = flat_bytes(words)
+        n = np.diff(begins)
+        number = np.repeat(np.arange(len(n), dtype=np.int32), n)
+        place = (np.arange(len(data)) - begins[:-1][number]).astype(np.int32)
+        found = {"word": number, "pos": place, "id": self.byte_ids[data]}
+        while True:
+            self.db.register("symbols", pa.table({c: found[c] for c in ("word", "pos", "id")}))
+            found = self.db.execute(self.encode_long_words if long else self.encode_words).fetchnumpy()
+            if not long or found["step"].max() < STEPS_AT_ONCE:
+                return np.asarray(found["id"], np.int32), np.bincount(np.asarray(found["word"]), minlength=len(n))
+
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """Ids of each text end to end, and how many each has."""
         parts, per_text = word_parts(texts)
@@ -193,13 +220,15 @@ def encode_and_decode(docs: DataFrame, rank_file: str) -> DataFrame:
     shared = docs.sparkSession.sparkContext.broadcast((ranks, merge_rows(ranks)))  # of the vocabulary's size
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        coder = ByteBpe(*shared.value)
-        for rows in text_slices(batches):
-            ids, counts = coder.encode(rows.column("text"))
-            decoded, lengths = coder.decode(ids, counts)
-            yield pa.RecordBatch.from_arrays(
-                [rows.column("doc_id"), pa.array(counts), as_binary(ids.astype("<u4"), counts), as_binary(decoded, lengths)],
-                names=["doc_id", "n_tokens", "ids", "decoded"],
-            )
+        with tempfile.TemporaryDirectory(prefix="byte-bpe-") as folder:  # of this task alone
+            coder = ByteBpe(*shared.value, folder)
+            for rows in text_slices(batches):
+                ids, counts = coder.encode(rows.column("text"))
+                decoded, lengths = coder.decode(ids, counts)
+                yield pa.RecordBatch.from_arrays(
+                    [rows.column("doc_id"), pa.array(counts), as_binary(ids.astype("<u4"), counts), as_binary(decoded, lengths)],
+                    names=["doc_id", "n_tokens", "ids", "decoded"],
+                )
+            coder.db.close()
 
     return docs.select("doc_id", "text").mapInArrow(run, "doc_id long, n_tokens long, ids binary, decoded binary")

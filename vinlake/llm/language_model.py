@@ -30,6 +30,7 @@ END = ""  # stands for the end of a document among the words
 SMOOTHING = 0.1
 FREQUENT = 2 << 20  # words with more than one in so many tokens are sent to all tasks; there can't be more of them
 WORD_START = "▁"
+LONG_WORD = 64  # bytes
 BASE = np.uint64(0x100000001B3)
 
 
@@ -139,30 +140,64 @@ class Lattice:
     def slot(keys: np.ndarray, table: int) -> np.ndarray:
         return (keys * np.uint64(0x9E3779B97F4A7C15 + 2 * table * 0x3C6EF372)) >> np.uint64(46)
 
+    def pieces(self, data: np.ndarray, left: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """End, size and log probability of every piece in ``data``, of which
+        ``left`` tells how many bytes of the same word follow each place."""
+        letters = data.astype(np.uint64) + np.uint64(1)
+        at, key, found = np.arange(len(data)), np.ones(len(data), np.uint64), []
+        for size in range(1, self.longest + 1):
+            inside = left[at] >= size
+            at, key = at[inside], key[inside]
+            if not len(at):
+                break
+            key = key * BASE + letters[at + size - 1]
+            for t, (keys, values) in enumerate(self.tables):
+                slots = self.slot(key, t)
+                hit = np.flatnonzero(keys[slots] == key)
+                found.append((at[hit] + size, np.full(len(hit), size), values[slots[hit]]))
+        return tuple(np.concatenate(c) for c in zip(*found, strict=True))
+
     def words(self, words: pa.Array) -> np.ndarray:
         """Log probability of each word, its start included."""
+        rows = pa.RecordBatch.from_arrays([words], names=["text"])
+        return np.concatenate([np.zeros(0), *(self.forward(part.column("text")) for part in text_slices([rows], limit=1 << 20))])
+
+    def forward(self, words: pa.Array) -> np.ndarray:
         data, starts = flat_bytes(pc.binary_join_element_wise(" ", words, ""))
-        lengths, out = np.diff(starts), np.empty(len(words))
-        for n in np.unique(lengths):
-            rows = np.flatnonzero(lengths == n)
-            letters = data[starts[rows][:, None] + np.arange(n)].T.astype(np.uint64) + np.uint64(1)
-            out[rows] = self.forward(letters)
-        return out
-
-    def forward(self, letters: np.ndarray) -> np.ndarray:
-        n, words = letters.shape
-        total = np.full((n + 1, words), -np.inf)
-        total[0] = 0
-        for start in range(n):
-            key = np.ones(words, np.uint64)
-            for end in range(start, min(n, start + self.longest)):
-                key = key * BASE + letters[end]
-                for t, (keys, values) in enumerate(self.tables):
-                    slots = self.slot(key, t)
-                    hit = np.flatnonzero(keys[slots] == key)
-                    if len(hit):
-                        total[end + 1, hit] = np.logaddexp(total[end + 1, hit], total[start, hit] + values[slots[hit]])
-        return total[n]
+        lengths = np.diff(starts)
+        word = np.repeat(np.arange(len(words)), lengths)
+        end, size, value = self.pieces(data, starts[1:][word] - np.arange(len(data)))
+        word = word[end - size]
+        after = end - starts[word]  # place in the word
+        # Every word has a sum for each place, the one before its first byte included.
+        total = np.full(len(data) + len(words), -np.inf)
+        total[starts[:-1] + np.arange(len(words))] = 0
+        place, long = end + word, lengths[word] > LONG_WORD
+        # Words advance together, place by place; within one, long pieces come first.
+        order = np.flatnonzero(~long)
+        step = after[order] * (self.longest + 1) + self.longest - size[order]
+        order = order[np.argsort(step, kind="stable")]
+        step = np.sort(step)
+        for rows in np.split(order, np.flatnonzero(np.diff(step)) + 1) if len(order) else []:
+            to = place[rows]
+            total[to] = np.logaddexp(total[to], total[to - size[rows]] + value[rows])
+        # The few long words would need a step for each of their places.
+        order = np.flatnonzero(long)
+        order = order[np.lexsort((-size[order], place[order]))]
+        self.add_in_order(total, place[order], size[order], value[order])
+        return total[starts[1:] + np.arange(len(words))]
+
+    @staticmethod
+    def add_in_order(total: np.ndarray, place: np.ndarray, size: np.ndarray, value: np.ndarray) -> None:
+        if not len(place):
+            return
+        first = int((place - size).min())
+        sums = total[first : place[-1] + 1].tolist()
+        for to, n, v in zip((place - first).tolist(), size.tolist(), value.tolist(), strict=True):
+            more, so_far = sums[to - n] + v, sums[to]
+            high, low = (more, so_far) if more > so_far else (so_far, more)
+            sums[to] = high + math.log1p(math.exp(low - high)) if low > -math.inf else high
+        total[first : place[-1] + 1] = sums
 
 
 def score_documents(docs: DataFrame, counts: WordCounts, vocabulary_file: str) -> DataFrame:
