@@ -31,6 +31,34 @@ def test_silver_layer(spark, case):
     assert got == want
 
 
+def test_json_layer_keeps_text_as_it_is(spark, case):
+    folder, _, rows = case
+    layer = jobs.write_json_layer(spark, folder)
+    want = _sorted(tuple(r[c] for c in COLS) for r in bf.first_wins([r for _, r in rows]))
+    assert _sorted(tuple(r) for r in layer.select(*COLS).collect()) == want
+    written = spark.read.text(layer.inputFiles())
+    beyond_ascii = sum(any(not x.isascii() for x in r) for r in want)
+    assert written.where(r"value rlike '[^\\x00-\\x7F]'").count() == beyond_ascii
+    assert written.where(r"value rlike '\\\\u00[89a-fA-F]'").count() == 0
+
+
+def test_body_class_distribution_from_records(spark, case):
+    folder, _, rows = case
+    lookup = spark.read.parquet(f"{folder}/body_class_lookup.parquet").collect()
+    keys = defaultdict(set)
+    for r in bf.first_wins([r for _, r in rows]):
+        ids = [int(r[c].strip(bf.WS)) if bf.INT_TEXT.fullmatch(r[c]) else None for c in ("Vehicle_Type_Id", "Body_Class_Id")]
+        if r["Sent_VIN"] == "" or None in ids:
+            continue
+        for m in lookup:
+            segment = (m["lx_bodyclass_lvl1"], m["lx_bodyclass_lvl2"])
+            left_out = segment[0] in (None, "MOTORCYCLE", "BUS") or segment in (("PASSENGER CAR", "CONVERTIBLE"), ("PASSENGER CAR", None))
+            if [m["vehicle_type_id"], m["body_class_id"]] == ids and not left_out:
+                keys[segment].add(r["Sent_VIN"])
+    got = {(r[0], r[1]): r[2] for r in jobs.body_class_distribution_from_records(spark, folder).collect()}
+    assert got == {s: len(k) for s, k in keys.items()}
+
+
 def test_key_conflicts(spark, case):
     folder, _, rows = case
     seen = defaultdict(dict)

@@ -11,6 +11,7 @@ over already aggregated marts, whose size is bounded by k or by the lookup.
 from __future__ import annotations
 
 import datetime as dt
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
@@ -186,10 +187,14 @@ def approx_count_unique_vins(vehicles: DataFrame, rsd: float = settings.APPROX_R
 
 
 def approx_top_models(vehicles: DataFrame, k: int = settings.TOP_MODELS_K, rsd: float = settings.APPROX_RSD) -> DataFrame:
-    """Top k model groups by estimated distinct keys: one HyperLogLog sketch
-    per group, merged across tasks, with no exact distinct shuffle."""
+    """Top k model groups by estimated distinct keys, with no exact distinct
+    shuffle: one sketch per group, merged across tasks.  A sketch starts as a
+    list of the keys' hashes and takes its full size only in large groups, as
+    most groups are small."""
+    # A sketch of 2^n registers has a relative standard deviation of 1.04 / 2^(n/2).
+    registers = min(max(math.ceil(2 * math.log2(1.04 / rsd)), 4), 21)
     counts = filter_valid_vin(vehicles).groupBy(*MODEL_GROUP).agg(
-        F.approx_count_distinct(KEY, rsd).cast("double").alias("vehicle_count")
+        F.hll_sketch_estimate(F.hll_sketch_agg(KEY, registers)).cast("double").alias("vehicle_count")
     )
     return top_k(counts, k, tie_breakers=MODEL_GROUP)
 

@@ -117,13 +117,23 @@ def silver_empty_counts(silver: DataFrame) -> DataFrame:
     return wide.selectExpr(stack)
 
 
-def attribute_name_inventory(records: DataFrame, results_col: str = "results", order_col: str = "record_id") -> DataFrame:
+def attribute_name_inventory(records: DataFrame, results_col: str = "results") -> DataFrame:
     """Per variable text of non-null results entries: entries, records having
-    one, and whether the job maps it."""
-    e = records.select(order_col, F.explode(results_col).alias("e")).filter(F.col("e").isNotNull())
+    one, and whether the job maps it.
+
+    Each record's first entry of a name is marked inside the record, so both
+    counts are plain sums and one row per name and task is shuffled.
+    """
+    # Structs, as array_position finds no null but finds a struct holding one.
+    names = F.transform(F.filter(results_col, lambda e: e.isNotNull()), lambda e: F.struct(e["variable"].alias("variable")))
+    marked = F.transform(
+        "names", lambda e, i: F.struct(e["variable"].alias("variable"), (F.array_position("names", e) == i + 1).alias("first"))
+    )
     return (
-        e.groupBy(F.col("e.variable").alias("variable"))
-        .agg(F.count(F.lit(1)).alias("entries"), F.countDistinct(order_col).alias("records"))
+        records.select(names.alias("names"))
+        .select(F.inline(marked))
+        .groupBy("variable")
+        .agg(F.count(F.lit(1)).alias("entries"), F.count_if("first").alias("records"))
         .withColumn("mapped", F.coalesce(F.col("variable").isin(list(settings.ATTRIBUTES)), F.lit(False)))
     )
 
