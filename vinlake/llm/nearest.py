@@ -20,6 +20,8 @@ from pyspark.sql import functions as F
 DIRECTIONS = 48
 THRESHOLD = 0.6  # of all windows, those that must hold a vector before it is verified
 WIDENING = 1.3
+FIRST_WINDOW = 0.75  # of the distance bound that a query starts with
+SEARCHED_TOGETHER = 64  # queries
 QUERY_BLOCK = 4096
 VECTOR_BLOCK = 16_384
 
@@ -40,36 +42,71 @@ class SortedProjections:
         self.ids, self.vectors = ids, vectors
         self.order = np.argsort(values, axis=0).T.copy()
         self.values = np.take_along_axis(values.T, self.order, axis=1)
-        # The first windows hold about 1 in 200 of the vectors' usual spread.
-        self.width = max(float(values.std()) / 100, 1e-12)
-
-    def search(self, own: int, query: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
-        """Ids and distances of the ``k`` nearest found, nearest first."""
-        n, centre = len(self.ids), query @ self.directions
-        low = high = np.array([v.searchsorted(c) for v, c in zip(self.values, centre, strict=True)])
-        counts, seen = np.zeros(n, np.int32), self.ids == own
-        need, radius = int(np.ceil(THRESHOLD * DIRECTIONS)), self.width
-        ids, distances = np.zeros(0, np.int64), np.zeros(0)
-        while True:
-            new_low = np.array([v.searchsorted(c - radius, "left") for v, c in zip(self.values, centre, strict=True)])
-            new_high = np.array([v.searchsorted(c + radius, "right") for v, c in zip(self.values, centre, strict=True)])
-            ring = [o[a:b] for o, a, b in zip(self.order, new_low, np.minimum(low, new_high), strict=True)]
-            ring += [o[a:b] for o, a, b in zip(self.order, np.maximum(high, new_low), new_high, strict=True)]
-            counts += np.bincount(np.concatenate(ring), minlength=n).astype(np.int32)
-            low, high = new_low, new_high
-            found = np.flatnonzero((counts >= need) & ~seen)
-            if len(found):
-                seen[found] = True
-                ids = np.append(ids, self.ids[found])
-                distances = np.append(distances, np.sqrt(((self.vectors[found] - query) ** 2).sum(axis=1)))
-                best = np.lexsort((ids, distances))[:k]
-                ids, distances = ids[best], distances[best]
-            # A vector at distance d lies in a window of half-width d with probability 0.68.
-            if len(ids) == k and distances[-1] <= radius or seen.all():
-                return ids, distances
-            if (low == 0).all() and (high == n).all():
-                return ids, distances
-            radius *= WIDENING
+        self.least_width = max(float(values.std()) / 100, 1e-12)
+
+    def edges(self, ends: np.ndarray, side: str) -> np.ndarray:
+        """Place of every query's window end in each array; ``ends`` has a row per query."""
+        return np.stack([v.searchsorted(e, side) for v, e in zip(self.values, ends.T, strict=True)], axis=1)
+
+    def search(self, own: np.ndarray, queries: np.ndarray, k: int) -> list[tuple[np.ndarray, np.ndarray]]:
+        """For each query the ids and distances of the ``k`` nearest found, nearest first.
+
+        The vectors beside a query in each array give a first bound of its
+        distances, so that its windows open at a useful width.  The last windows
+        are as wide as the ``k``-th distance found: a vector at that distance
+        lies in each of them with probability 0.68.
+        """
+        n, centres = len(self.ids), queries @ self.directions
+        need = int(np.ceil(THRESHOLD * DIRECTIONS))
+        low = high = self.edges(centres, "left")
+        beside = np.concatenate([np.maximum(low - 1, 0), np.minimum(low, n - 1)], axis=1)
+        found = [Nearest(self, i, q, k) for i, q in zip(own, queries, strict=True)]
+        for one, places in zip(found, beside, strict=True):
+            one.verify(np.unique(self.order[np.tile(np.arange(DIRECTIONS), 2), places]))
+        radius = np.array([max(FIRST_WINDOW * one.reach, self.least_width) for one in found])
+        counts = np.zeros((len(found), n), np.int64)
+        active = np.arange(len(found))
+        while len(active):
+            new_low = self.edges(centres[active] - radius[active, None], "left")
+            new_high = self.edges(centres[active] + radius[active, None], "right")
+            going = []
+            for row, i in enumerate(active):
+                ring = [o[a:b] for o, a, b in zip(self.order, new_low[row], low[row], strict=True)]
+                ring += [o[a:b] for o, a, b in zip(self.order, high[row], new_high[row], strict=True)]
+                counts[i] += np.bincount(np.concatenate(ring), minlength=n)
+                found[i].verify(np.flatnonzero(counts[i] >= need))
+                if found[i].reach > radius[i] and new_high[row].sum() - new_low[row].sum() < n * DIRECTIONS:
+                    going.append(row)
+                    radius[i] = min(radius[i] * WIDENING, found[i].reach)
+            active, low, high = active[going], new_low[going], new_high[going]
+        return [(one.ids, one.distances) for one in found]
+
+
+class Nearest:
+    """The ``k`` nearest vectors that one query has verified so far."""
+
+    def __init__(self, index: SortedProjections, own: int, query: np.ndarray, k: int):
+        self.index, self.query, self.k = index, query, k
+        self.seen = index.ids == own
+        self.ids, self.distances = np.zeros(0, np.int64), np.zeros(0)
+
+    @property
+    def reach(self) -> float:
+        """Distance of the ``k``-th vector, infinite while there are fewer."""
+        return float(self.distances[-1]) if len(self.ids) == self.k else np.inf
+
+    def verify(self, places: np.ndarray) -> None:
+        """Take in the vectors at ``places`` by their true distance."""
+        places = places[~self.seen[places]]
+        self.seen[places] = True
+        apart = self.index.vectors[places] - self.query
+        distances = np.append(self.distances, np.sqrt(np.einsum("ij,ij->i", apart, apart)))
+        ids = np.append(self.ids, self.index.ids[places])
+        if len(ids) > self.k:
+            near = np.flatnonzero(distances <= np.partition(distances, self.k - 1)[self.k - 1])
+            ids, distances = ids[near], distances[near]
+        best = np.lexsort((ids, distances))[: self.k]
+        self.ids, self.distances = ids[best], distances[best]
 
 
 def nearest_neighbours(
@@ -104,13 +141,14 @@ def nearest_neighbours(
 
 def search_partition(frames: Iterable[pd.DataFrame], queries: list[tuple[int, np.ndarray]], k: int) -> Iterator[pd.DataFrame]:
     """The best ``k`` of one partition for each query."""
-    best: dict[int, pd.DataFrame] = {}
+    best: dict[int, tuple[np.ndarray, np.ndarray]] = {}
     for frame in blocks_of(frames, VECTOR_BLOCK):
         for length, group in frame.groupby(frame["v"].map(len)):
             index = SortedProjections(group["id"].to_numpy(np.int64), np.stack(group["v"]).astype(np.float64))
-            for own, query in queries:
-                if len(query) == length:
-                    ids, distances = index.search(own, query, k)
+            asked = [(own, query) for own, query in queries if len(query) == length]
+            for start in range(0, len(asked), SEARCHED_TOGETHER):
+                owns, rows = zip(*asked[start : start + SEARCHED_TOGETHER], strict=True)
+                for own, (ids, distances) in zip(owns, index.search(np.array(owns), np.stack(rows), k), strict=True):
                     if own in best:
                         ids, distances = np.append(best[own][0], ids), np.append(best[own][1], distances)
                         top = np.lexsort((ids, distances))[:k]
