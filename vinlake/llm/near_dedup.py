@@ -117,7 +117,7 @@ def sketch(docs: DataFrame, row_key: str | None = None) -> DataFrame:
     shingle and occurrence, so that multisets compare as sets)."""
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rows in text_slices(batches, limit=4 << 20, rows=1 << TEXT_BITS):
+        for rows in text_slices(batches, limit=2 << 20, rows=1 << TEXT_BITS):
             text, shingle, count = shingle_counts(rows.column("text"))
             bits = mix(signatures(text, shingle, count, len(rows)).view(np.uint64))
             bands = np.zeros((len(rows), BANDS), np.uint64) + np.arange(BANDS, dtype=np.uint64)

@@ -79,7 +79,7 @@ def segment_rows(docs: DataFrame) -> DataFrame:
     """The segments of all documents (``doc_key``, ``text``)."""
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rows in text_slices(batches, limit=2 << 20):
+        for rows in text_slices(batches, limit=1 << 20):
             text, start, strings, anchor, content = segments(*flat_bytes(rows.column("text")))
             yield pa.RecordBatch.from_arrays(
                 [rows.column("doc_key").take(pa.array(text)), pa.array(start.astype(np.int32)), pa.array(strings.astype(np.int16)), pa.array(anchor), pa.array(content)],
@@ -213,7 +213,7 @@ def remove_repeats(docs: DataFrame, text: str = "text") -> DataFrame:
     others = [c for c in keyed.columns if c != "_spans"]
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rows in text_slices(batches, text):
+        for rows in text_slices(batches, text, limit=1 << 20):
             data, starts = flat_bytes(rows.column(rows.schema.get_field_index(text)))
             spans = rows.column(rows.schema.get_field_index("_spans"))
             flat = spans.flatten()
