@@ -166,7 +166,8 @@ def shared_segments(docs: DataFrame) -> DataFrame:
     """The segments whose anchor occurs more than once; most do not."""
     with intermediate_files(docs.sparkSession):
         rows = stored(segment_rows(docs), "segments")
-        shared = rows.groupBy("anchor").count().where("count > 1").select("anchor")
+        # Stored first: a join splits a hot anchor only where neither side is being aggregated.
+        shared = stored(rows.groupBy("anchor").count().where("count > 1").select("anchor"), "shared-anchors")
         found = stored(rows.join(shared, "anchor"), "shared-segments", keep=True)
     return found
 
@@ -174,7 +175,7 @@ def shared_segments(docs: DataFrame) -> DataFrame:
 def repeated_spans(docs: DataFrame, rows: DataFrame) -> DataFrame:
     distinct = rows.groupBy("anchor", "content").agg(F.count("*").alias("n"), *(F.first(c).alias(c) for c in ("doc_key", "start", "strings")))
     distinct = stored(distinct, "distinct-segments")
-    mixed = distinct.groupBy("anchor").agg(F.count("*").alias("segments")).where("segments > 1")
+    mixed = stored(distinct.groupBy("anchor").agg(F.count("*").alias("segments")).where("segments > 1"), "mixed-anchors")
     compared = stored(distinct.join(mixed, "anchor"), "mixed-segments")
     total = compared.agg(F.sum(F.col("strings") + LENGTH)).first()[0] or 0
     wanted = compared.groupBy("doc_key").agg(
