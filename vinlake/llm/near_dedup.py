@@ -188,12 +188,14 @@ def near_duplicates(docs: DataFrame, least: float = SIMILARITY, row_key: str | N
 
 
 def classes_of(sketched: DataFrame, least: float) -> DataFrame:
-    """The same for the rows of ``sketch``."""
+    """The same for the rows of ``sketch``.  What is counted for a band or a
+    class is stored before the join on it, as Spark splits a hot key only where
+    neither side is being aggregated."""
     texts = sketched.where("content is not null").groupBy("content").agg(F.min("id").alias("id"))
     texts = stored(texts, "distinct-texts")
     # Most texts share no band with another, and their elements need not move.
     banded = sketched.join(texts.select("id"), "id", "left_semi").select("id", F.explode("bands").alias("band"))
-    shared = banded.groupBy("band").agg(F.count("*").alias("n")).where("n > 1").select("band")
+    shared = stored(banded.groupBy("band").agg(F.count("*").alias("n")).where("n > 1").select("band"), "shared-bands")
     candidates = stored(banded.join(shared, "band", "left_semi").select("id").distinct(), "candidates")
     single = stored(sketched.join(candidates, "id", "left_semi").select("id", "bands", "slots", "elements"), "candidate-texts")
     labels = candidates.withColumn("component", F.col("id"))
@@ -201,9 +203,9 @@ def classes_of(sketched: DataFrame, least: float) -> DataFrame:
         keys = single.select("id", F.explode(F.slice("bands", first + 1, end - first)).alias("band")).join(labels, "id")
         open_bands = keys.groupBy("band").agg(F.min("component").alias("low"), F.max("component").alias("high"), F.count("*").alias("n")).where("low < high")
         # Of a large band every two blocks meet, so no group exceeds two blocks.
-        blocks = F.ceil(F.col("n") / BLOCK).cast("int")
+        blocks = stored(open_bands.select("band", F.ceil(F.col("n") / BLOCK).cast("int").alias("blocks")), "open-bands")
         members = (
-            keys.join(open_bands.select("band", blocks.alias("blocks")), "band")
+            keys.join(blocks, "band")
             .withColumn("own", F.pmod(F.xxhash64("id"), "blocks").cast("int"))
             .withColumn("other", F.explode(F.expr("sequence(0, blocks - 1)")))
             .select("id", "component", "band", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"),
@@ -224,7 +226,7 @@ def classes_of(sketched: DataFrame, least: float) -> DataFrame:
     classes = texts.join(labels, "id", "left").select("content", F.coalesce("component", "id").alias("component"))
     members = sketched.select("id", "row_key", "doc_id", "content").join(classes, "content", "left")
     members = stored(members.withColumn("component", F.coalesce("component", "id")), "near-members")
-    kept = members.groupBy("component").agg(F.min(F.struct("doc_id", "id")).alias("best"))
+    kept = stored(members.groupBy("component").agg(F.min(F.struct("doc_id", "id")).alias("best")), "kept-texts")
     return members.join(kept, "component").select(
         "row_key", "doc_id", F.col("best.doc_id").alias("class_id"), (F.col("id") == F.col("best.id")).alias("kept")
     )
