@@ -24,6 +24,17 @@ def test_failed_publication_keeps_previous_tables(spark):
     assert storage.read_table(spark, root, "vehicles").count() == 1
 
 
+def test_bronze_is_written_in_one_folder(spark):
+    # Folders by a column's value would have every task sort its texts first.
+    root = session.new_work_dir(spark, "test-bronze-files")
+    bronze = layers.bronze_layer(spark, _frame(spark, DROP_1), root)
+    assert sorted((r["line_id"], r["idx"]) for r in bronze.collect()) == [(5, 0), (7, 0), (7, 1)]
+    assert [r["text"] for r in layers.stored_malformed_lines(spark, root).collect()] == ["not json"]
+    table = storage.table_path(spark, root, layers.INGESTED)
+    files = spark.read.parquet(table).select("_metadata.file_path").distinct().collect()
+    assert {r["file_path"].rsplit("/", 2)[1] for r in files} == {layers.INGESTED}
+
+
 def test_daily_merge_equals_full_rebuild_and_resumes(spark, data_dir):
     session.prepare(spark)
     records = spark.read.parquet(f"{data_dir}/odd/decode_records.parquet")

@@ -39,8 +39,7 @@ def load_files(spark: SparkSession, paths: str | Sequence[str], root: str) -> Da
         F.col("_metadata.file_block_start").alias("block"), F.col("value").alias("line"),
     )
     bronze_root, silver_root = f"{root}/bronze", f"{root}/silver"
-    tables = {layers.INGESTED: ingest_lines(lines, every_line=("file_path", "block"))}
-    run = storage.publish(spark, bronze_root, tables, partition_by={layers.INGESTED: ["kind"]})
+    run = storage.publish(spark, bronze_root, {layers.INGESTED: ingest_lines(lines, every_line=("file_path", "block"))})
     bronze = numbered_lines(storage.read_table(spark, bronze_root, layers.INGESTED, run)).where("kind = 'record'")
 
     rows = fill_defaults(bronze.where("not malformed"), keep=PLACE)
