@@ -129,6 +129,16 @@ def test_stream_bronze_and_quarantine_exactly_once(spark):
     got = sorted((r["line_id"], r["idx"]) for r in ingest.streamed_bronze(spark, f"{work}/bronze").collect())
     assert got == [(1, 0), (3, 0), (5, 0), (7, 0), (7, 1)]
     assert [r["record"] for r in ingest.streamed_bronze(spark, f"{work}/bronze", "malformed").collect()] == ["not json"]
+    stored = spark.read.parquet(f"{work}/bronze").select("_metadata.file_path").distinct().collect()
+    assert {r["file_path"].rsplit("/", 2)[1] for r in stored} == {"bronze"}
     work2 = session.new_work_dir(spark, "test-stream-rejects")
     _feed(spark, work2, lambda s: ingest.start_rejected_lines(spark, s, f"{work2}/rejects", f"{work2}/ckpt"))
     assert [r["line_id"] for r in spark.read.parquet(f"{work2}/rejects").collect()] == [6]
+
+
+def test_a_batch_gives_silver_and_malformed_rows_in_one_pass(spark):
+    rows = ingest.silver_and_malformed(_frame(spark, DROP_1)).collect()
+    assert sorted((r["kind"], r["line_id"], r["idx"], r["malformed"], r["Make"]) for r in rows) == [
+        ("malformed", 6, -1, True, ""), ("record", 5, 0, False, "LATE"), ("record", 7, 0, False, "B"), ("record", 7, 1, True, ""),
+    ]
+    assert [r["text"] for r in rows if r["text"] is not None] == ["not json"]

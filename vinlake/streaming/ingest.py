@@ -20,9 +20,10 @@ from pyspark.sql.streaming import StreamingQuery
 
 from vinlake import session, settings
 from vinlake.operators import marts
+from vinlake.operators.silver import fill_defaults
 from vinlake.operators.typed import rename_columns
-from vinlake.plans import layers, merge, storage
-from vinlake.sources.lines import bronze_records, ingest_lines, rejected_lines
+from vinlake.plans import merge, storage
+from vinlake.sources.lines import ingest_lines, rejected_lines, split_lines
 
 LINE_SCHEMA = "line_id bigint, file_name string, line_no bigint, received_at timestamp, line string"
 BRONZE_ORDER = ["line_id", "idx"]
@@ -50,13 +51,11 @@ def _start(df: DataFrame, sink: str, checkpoint: str, available_now: bool) -> St
 def start_bronze_ingest(
     spark: SparkSession, lines: DataFrame, sink: str, checkpoint: str, available_now: bool = True
 ) -> StreamingQuery:
-    """Append the bronze records (line_id, idx, record) of streamed lines to
-    ``<sink>/kind=record`` and malformed lines, set aside whole, to
-    ``<sink>/kind=malformed`` (see ``streamed_bronze``)."""
+    """Append the bronze records (line_id, idx, record) of streamed lines and the
+    malformed lines, set aside whole, to ``sink``, told apart by their ``kind``
+    (see ``streamed_bronze``)."""
     session.prepare(spark)
-    rows = ingest_lines(lines).select("kind", "line_id", "idx", "record")
-    w = rows.writeStream.format("parquet").partitionBy("kind").option("path", sink).option("checkpointLocation", checkpoint)
-    return (w.trigger(availableNow=True) if available_now else w.trigger(processingTime="30 seconds")).start()
+    return _start(split_lines(lines).select("kind", "line_id", "idx", "record"), sink, checkpoint, available_now)
 
 
 def streamed_bronze(spark: SparkSession, sink: str, kind: str = "record") -> DataFrame:
@@ -78,6 +77,15 @@ def series_of(checkpoint: str) -> str:
     return hashlib.sha256(checkpoint.encode()).hexdigest()[:16]
 
 
+def silver_and_malformed(lines: DataFrame) -> DataFrame:
+    """The silver row of every record of ``lines``, and every malformed line as
+    ``text``, from one pass.  The rows are small next to the lines."""
+    text = F.when(F.col("kind") == "malformed", F.col("record"))
+    return fill_defaults(
+        ingest_lines(lines).withColumn("text", text), keep=("kind", "malformed", *BRONZE_ORDER, "file_name", "line_no", "text")
+    )
+
+
 def start_silver_ingest(
     spark: SparkSession,
     lines: DataFrame,
@@ -94,9 +102,14 @@ def start_silver_ingest(
 
     def merge_batch(batch: DataFrame, batch_id: int) -> None:
         series = series_of(checkpoint)
-        rows, _ = layers.silver_from_bronze(bronze_records(batch.select("line_id", "line")))
-        rejected_lines(batch).write.mode("overwrite").parquet(f"{root}/malformed/{series}-{batch_id:020d}")
-        merge.merge_into_silver(spark, f"{root}/silver", rows, BRONZE_ORDER, series, batch_id)
+        rows = silver_and_malformed(batch).persist()
+        try:
+            malformed = rows.where("kind = 'malformed'").select("line_id", "file_name", "line_no", "text")
+            malformed.write.mode("overwrite").parquet(f"{root}/malformed/{series}-{batch_id:020d}")
+            readable = rows.where("kind = 'record' and not malformed").select(*BRONZE_ORDER, *settings.SILVER_COLUMNS)
+            merge.merge_into_silver(spark, f"{root}/silver", readable, BRONZE_ORDER, series, batch_id)
+        finally:
+            rows.unpersist()
         if with_top_models:
             publish_top_models(spark, root)
 
