@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 import bruteforce as bf
 from frames import rows_of
 from vinlake import session, settings
-from vinlake.functions.json import read_response
+from vinlake.functions.json import read_response, record_texts
+from vinlake.functions.text import strip_json
 from vinlake.plans import layers
 from vinlake.sources import lines as src
 
@@ -168,6 +169,20 @@ def test_array_elements_keep_their_spelling(spark):
     assert [g.replace(" ", "") for g in got] == [n.replace(" ", "") for n in numbers]
 
 
+def test_an_array_line_is_cut_once(spark):
+    # Each cut and each count of characters reads the whole line.
+    elements = str(record_texts("line"))
+    assert elements.count("substring(") == 1
+    assert elements.count("char_length(") == 1
+
+
+def test_json_text_is_stripped_at_both_ends(spark):
+    # Made-up texts, some with white space after the closing bracket.
+    texts = [' {"a": 1}', '\u2003[1] \u3000', "\t42\x1f", '{"a": "é"}\n', "[] x ", " \xa0 ", "", "}", None]
+    got = spark.createDataFrame([(t,) for t in texts], "t string").select(strip_json("t").alias("t")).collect()
+    assert [r["t"] for r in got] == [t and t.strip() for t in texts]
+
+
 def test_number_values_keep_their_spelling(spark):
     session.prepare(spark)
     # A made-up response with numbers where text is usual.
