@@ -19,7 +19,7 @@ from vinlake.llm.near_dedup import near_duplicates
 from vinlake.llm.packing import pack, token_pieces
 from vinlake.llm.queries import tokenizer_file
 from vinlake.llm.suffix_dedup import remove_repeats
-from vinlake.llm.work import intermediate_files, remove, stored, with_place
+from vinlake.llm.work import intermediate_files, remove, stored, use_small_batches, with_place
 from vinlake.session import new_work_dir
 
 ROW = "_document_row"
@@ -46,6 +46,7 @@ def keep_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
     """Drop documents without a language: null ones, those without a letter and
     those unlike every language that the labelled documents are in.  Without
     labels there is nothing to compare with, and all texts with letters stay."""
+    use_small_batches(spark)
     model = train(docs)
     if not model.slots.any():
         return docs.where(F.col("text").rlike(r"\p{L}"))

@@ -9,6 +9,7 @@ import zlib
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
@@ -20,6 +21,7 @@ from vinlake.llm.near_dedup import near_duplicates
 from vinlake.llm.packing import pack, token_pieces
 from vinlake.llm.suffix_dedup import LENGTH, remove_repeats, segments
 from vinlake.llm.token_files import read_token_files, write_token_files
+from vinlake.llm.work import BATCH_BYTES, map_texts
 from vinlake.session import new_work_dir
 
 SCHEMA = "doc_id long, text string, lang string, row_key string, removed string"
@@ -116,6 +118,17 @@ def test_many_short_texts_in_one_batch(spark):
         spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
 
 
+def test_batches_of_long_texts_are_small(spark):
+    def sizes(batches):
+        for b in batches:
+            yield pa.RecordBatch.from_arrays([pa.array([b.num_rows]), pa.array([b.nbytes])], names=["n", "size"])
+
+    texts = spark.range(0, 5000, 1, 1).selectExpr("id as doc_id", "repeat('word ', 500) as text")
+    found = map_texts(texts, sizes, "n long, size long").collect()
+    assert sum(r["n"] for r in found) == 5000
+    assert max(r["size"] for r in found) < 1.1 * BATCH_BYTES
+
+
 def test_exact_duplicates_in_batches(spark):
     rows = [(1, "a  b c"), (2, "abc"), (3, "ab c"), (4, "x"), (5, None), (6, "")]
     docs = spark.createDataFrame(rows, "doc_id long, text string")

@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from vinlake.llm.components import components
-from vinlake.llm.work import as_binary, flat_bytes, intermediate_files, numbered, ranges, stored, text_slices, with_row_key
+from vinlake.llm.work import as_binary, flat_bytes, intermediate_files, map_texts, numbered, ranges, stored, text_slices, with_row_key
 
 SHINGLE = 5
 SIMILARITY = 0.8
@@ -145,7 +145,7 @@ def sketch(docs: DataFrame, row_key: str | None = None) -> DataFrame:
 
     rows = with_row_key(numbered(docs, row_key), "id")
     key = rows.schema["row_key"].dataType.simpleString()
-    return rows.mapInArrow(run, f"id long, row_key {key}, doc_id long, content long, bands array<long>, slots binary, elements binary")
+    return map_texts(rows, run, f"id long, row_key {key}, doc_id long, content long, bands array<long>, slots binary, elements binary")
 
 
 def similarity(a: np.ndarray, b: np.ndarray) -> float:

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from vinlake.llm.tokens import WordTokenizer
-from vinlake.llm.work import ranges, stored, text_slices, with_row_key
+from vinlake.llm.work import map_texts, ranges, stored, text_slices, with_row_key
 
 SEQUENCE = 2048
 LANES = 128  # pieces of one length are numbered in so many separate groups
@@ -55,7 +55,7 @@ def token_pieces(docs: DataFrame, tokenizer: str, size: int = SEQUENCE, end_id:
                 names=["doc_id", "piece", "start", "length", "ids"],
             )
 
-    return docs.select("doc_id", "text").mapInArrow(cut, "doc_id long, piece int, start long, length long, ids binary")
+    return map_texts(docs.select("doc_id", "text"), cut, "doc_id long, piece int, start long, length long, ids binary")
 
 
 def best_fit(counts: np.ndarray, size: int) -> list[Filling]:

@@ -26,11 +26,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from vinlake.llm.near_dedup import mix
-from vinlake.llm.work import as_binary, flat_bytes, intermediate_files, stored, text_slices
+from vinlake.llm.work import as_binary, flat_bytes, intermediate_files, map_texts, stored, text_slices
 
 LENGTH = 200
 ANCHOR = 64
-INDEX_BYTES = 1 << 20  # about so much text in one run-length index
+INDEX_BYTES = 1 << 19  # about so much text in one run-length index
 BLOCK = 3000  # segments; of an anchor with more, every two blocks meet
 PLACE = np.uint64((1 << 28) - 1)  # room for a position beside a hash
 FACTOR, INVERSE = 0x9E3779B97F4A7C15, pow(0x9E3779B97F4A7C15, -1, 1 << 64)
@@ -79,14 +79,14 @@ def segment_rows(docs: DataFrame) -> DataFrame:
     """The segments of all documents (``doc_key``, ``text``)."""
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rows in text_slices(batches, limit=1 << 20):
+        for rows in text_slices(batches, limit=1 << 18):
             text, start, strings, anchor, content = segments(*flat_bytes(rows.column("text")))
             yield pa.RecordBatch.from_arrays(
                 [rows.column("doc_key").take(pa.array(text)), pa.array(start.astype(np.int32)), pa.array(strings.astype(np.int16)), pa.array(anchor), pa.array(content)],
                 names=["doc_key", "start", "strings", "anchor", "content"],
             )
 
-    return docs.mapInArrow(run, "doc_key long, start int, strings short, anchor long, content long")
+    return map_texts(docs, run, "doc_key long, start int, strings short, anchor long, content long")
 
 
 def sorted_places(keys: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:
@@ -214,7 +214,7 @@ def remove_repeats(docs: DataFrame, text: str = "text") -> DataFrame:
     others = [c for c in keyed.columns if c != "_spans"]
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rows in text_slices(batches, text, limit=1 << 20):
+        for rows in text_slices(batches, text, limit=1 << 18):
             data, starts = flat_bytes(rows.column(rows.schema.get_field_index(text)))
             spans = rows.column(rows.schema.get_field_index("_spans"))
             flat = spans.flatten()
@@ -241,4 +241,4 @@ def remove_repeats(docs: DataFrame, text: str = "text") -> DataFrame:
             )
 
     new = "cast(0 as long) as n_bytes", "array(struct(cast(0 as long) as first, cast(0 as long) as end)) as removed", "cast('' as binary) as kept"
-    return keyed.mapInArrow(run, docs.selectExpr(*(f"`{c}`" for c in others), *new).schema)
+    return map_texts(keyed, run, docs.selectExpr(*(f"`{c}`" for c in others), *new).schema)

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from contextlib import contextmanager
 
 import numpy as np
@@ -11,10 +11,12 @@ import pyarrow.compute as pc
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from vinlake.session import new_work_dir
 
 SLICE_BYTES = 8 << 20
+BATCH_BYTES = 2 << 20
 
 
 _to_remove: list[list[str]] = []
@@ -75,6 +77,19 @@ def with_place(docs: DataFrame, key: str) -> DataFrame:
         return with_place(stored(docs, "documents"), key)
 
 
+def use_small_batches(spark: SparkSession) -> None:
+    """Have the session hand rows to Python in batches of about ``BATCH_BYTES``
+    from now on.  Batches limited by rows only hold tens of megabytes of text,
+    several times over in the executor and its workers."""
+    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", str(BATCH_BYTES))
+
+
+def map_texts(docs: DataFrame, run: Callable[[Iterable[pa.RecordBatch]], Iterator[pa.RecordBatch]], schema: StructType | str) -> DataFrame:
+    """``docs.mapInArrow(run, schema)`` in small batches."""
+    use_small_batches(docs.sparkSession)
+    return docs.mapInArrow(run, schema)
+
+
 def text_slices(
     batches: Iterable[pa.RecordBatch], text: str = "text", limit: int = SLICE_BYTES, rows: int = 1 << 30
 ) -> Iterator[pa.RecordBatch]:
